@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import labels
 from starmart.functions.calendar import utc_instant
-from starmart.operators import approx, cdc, dashboards, measures, models, quality, reports
+from starmart.operators import approx, cdc, dashboards, display, measures, models, quality, reports
 from starmart.operators.quality import Relationship, Rule
 from starmart.operators.star import orders_with_geolocation as locate_orders
 from starmart.plans.incremental import Ledger, incremental_load
@@ -590,3 +590,11 @@ def stream_order_status_counts(spark: SparkSession, folder: str, target: str | N
         derived={"order_status_counts": streams.status_counts},
     )
     return store.read("order_status_counts")
+
+
+def display_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Presentation copy of the customer dimension: readable headers, cities
+    in their preferred spelling, learned from how the location rows write them."""
+    s = _star(spark, folder)
+    spellings = display.derive_spellings(s.staging.stg_geolocation, "geolocation_city")
+    return display.display_table(s.dim_customers, spellings=spellings, spelled_columns=["customer_city"])
