@@ -20,18 +20,45 @@ from starmart.sinks.tables import TableStore, WriteResult
 
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
+# Parser NULL marker: a character that does not occur in text exports.
+NULL_MARKER = "\u0000"
+
+
+def _paths(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def detect_line_separator(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """The record separator of an export, ``\r\n`` or ``\n``, from its first line.
+
+    Only the first line is read (a limit of one row stops the scan early).
+    """
+    first = spark.read.option("lineSep", "\n").text(_paths(paths)).limit(1).collect()
+    return "\r\n" if first and first[0][0].endswith("\r") else "\n"
 
 
 def csv_scan_raw(
-    spark: SparkSession, paths: str | Sequence[str], encoding: str = UTF8, multi_line: bool = True
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    encoding: str = UTF8,
+    multi_line: bool = True,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Header CSV files as rows of strings, one column per header name.
 
     An empty unquoted cell is NULL; a quoted empty cell is empty text. Values
-    are not trimmed, re-cased or converted.
+    are not trimmed, re-cased or converted. The record separator is given
+    explicitly (detected from the first line when ``line_sep`` is None):
+    that is what keeps CR/LF inside quoted values exactly as written, since
+    the parser would otherwise normalise line endings within quotes. The NUL
+    character stands in as the parser's NULL marker so that only an unquoted
+    empty cell reads as NULL while a quoted ``""`` stays empty text.
     """
+    line_sep = line_sep or detect_line_separator(spark, paths)
     return (
         spark.read.option("header", True)
+        .option("lineSep", line_sep)
+        .option("nullValue", NULL_MARKER)
         .option("inferSchema", False)
         .option("multiLine", multi_line)
         .option("quote", '"')
@@ -40,7 +67,7 @@ def csv_scan_raw(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(list([paths] if isinstance(paths, str) else paths))
+        .csv(_paths(paths))
     )
 
 
@@ -50,7 +77,7 @@ def file_encodings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     Lines are read undecoded by the text source, checked with
     ``is_valid_utf8`` in parallel, and reduced per file with ``bool_and``.
     """
-    lines = spark.read.format("text").load(list([paths] if isinstance(paths, str) else paths))
+    lines = spark.read.format("text").load(_paths(paths))
     return lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8")
     )
