@@ -598,3 +598,11 @@ def display_table(spark: SparkSession, folder: str) -> DataFrame:
     s = _star(spark, folder)
     spellings = display.derive_spellings(s.staging.stg_geolocation, "geolocation_city")
     return display.display_table(s.dim_customers, spellings=spellings, spelled_columns=["customer_city"])
+
+
+def allocated_item_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows with each order's payment shared over its items in whole cents."""
+    f = _star(spark, folder).fact_orders
+    return dashboards.allocate_payments(f).select(
+        "order_id", "order_item_id", "product_id", "seller_id", "total_item_amount", "total_payment_value", "allocated_payment"
+    )

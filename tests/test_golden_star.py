@@ -129,3 +129,18 @@ def test_allocated_revenue_counts_each_payment_once(spark, golden):
     # o3 paid 33, undelivered; o4 delivered, unpaid.
     assert got[(2017, 2)] == (2, 33.0, 88.0, 0.0)
     assert got[(None, None)] == (1, 0.0, 11.0, 0.0)
+
+
+def test_item_shares_sum_to_each_payment(spark, golden):
+    rows = jobs.allocated_item_payments(spark, golden).collect()
+    shares: dict = {}
+    for r in rows:
+        if r.total_payment_value is None:
+            assert r.allocated_payment is None
+            continue
+        shares.setdefault(r.order_id, []).append(r)
+    for oid, items in shares.items():
+        assert sum(r.allocated_payment for r in items) == items[0].total_payment_value
+    got = {(r.order_id, r.order_item_id): float(r.allocated_payment) for r in rows if r.allocated_payment is not None}
+    # o1 pays 165 for items of 110 and 55.
+    assert got[("o1", 1)] == 110.0 and got[("o1", 2)] == 55.0
