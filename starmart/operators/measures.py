@@ -16,6 +16,7 @@ import re
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,8 +171,13 @@ def _customer_counts(dim_customers: DataFrame, by: Sequence[str], where: Column
     if len(groups) != len(by):
         raise ValueError("total_customers can only be sliced by customer attributes")
     d = dim_customers
-    if where is not None and _referenced((), where) <= set(CUSTOMER_ATTRIBUTES) and _referenced((), where):
-        d = d.where(where)
+    if where is not None:
+        try:
+            # A filter that resolves against the customer dimension alone also
+            # restricts the people counted; one naming fact columns does not.
+            d = d.where(where)
+        except AnalysisException:
+            d = dim_customers
     return d.groupBy(*groups).agg(F.count_distinct("customer_unique_id").alias("total_customers"))
 
 

@@ -372,7 +372,12 @@ class Star:
 
     # star
     @cached_property
-    def fact_orders(self) -> DataFrame:
+    def fact_order_versions(self) -> DataFrame:
+        """Current orders with only the columns the fact and the date spine read.
+
+        The fact and the spine bounds share this one plan, so within a query
+        the orders log is scanned, shuffled and deduplicated once.
+        """
         orders = self.staging.stg_orders.select(
             "order_id",
             "customer_id",
@@ -382,10 +387,14 @@ class Star:
             "order_estimated_delivery_date",
             *cdc.CHANGE_COLUMNS,
         )
+        return cdc.latest_by_key(orders, "order_id")
+
+    @cached_property
+    def fact_orders(self) -> DataFrame:
         reviews = self.staging.stg_reviews.select("review_id", "order_id", "review_score", *cdc.CHANGE_COLUMNS)
         return fact_orders(
             self.live_items,
-            order_delivery_metrics(cdc.latest_by_key(orders, "order_id")),
+            order_delivery_metrics(self.fact_order_versions),
             self.payments_by_order,
             reviews_by_order(cdc.latest_by_key(reviews, "review_id")),
         )
@@ -404,10 +413,7 @@ class Star:
 
     @cached_property
     def spine_bounds(self) -> DataFrame:
-        orders = self.staging.stg_orders.select(
-            "order_id", "order_purchase_timestamp", "order_estimated_delivery_date", *cdc.CHANGE_COLUMNS
-        )
-        return spine_bounds(cdc.latest_by_key(orders, "order_id"))
+        return spine_bounds(self.fact_order_versions)
 
     @cached_property
     def dim_date(self) -> DataFrame:
