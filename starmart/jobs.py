@@ -606,3 +606,15 @@ def allocated_item_payments(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.allocate_payments(f).select(
         "order_id", "order_item_id", "product_id", "seller_id", "total_item_amount", "total_payment_value", "allocated_payment"
     )
+
+
+def cohort_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """People per first-purchase month and the share who bought again later."""
+    s = _star(spark, folder)
+    return dashboards.cohort_repeat_purchases(s.current_orders, s.dim_customers)
+
+
+def delivery_by_state_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery performance per seller state and customer state."""
+    s = _star(spark, folder)
+    return dashboards.delivery_by_state_pair(s.fact_orders, s.dim_customers, s.dim_sellers)

@@ -172,3 +172,46 @@ def allocate_payments(fact: DataFrame) -> DataFrame:
     first = F.row_number().over(ordered) == 1
     cents_ = F.col("_share") + F.when(first, rest).otherwise(0)
     return with_share.withColumn("allocated_payment", (cents_.cast("decimal(38,0)") / 100).cast(MONEY)).drop("_share")
+
+
+def cohort_repeat_purchases(orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Per month of a person's first purchase: people, how many bought again in
+    a later month, and that share.
+
+    Orders are reduced to one row per person first (first purchase month and
+    number of purchase months), so the cohort table is an aggregate of people.
+    """
+    people = dim_customers.select("customer_id", "customer_unique_id").where(F.col("customer_unique_id").isNotNull())
+    months = orders.select("customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("m"))
+    per_person = (
+        months.join(people, "customer_id", "inner")
+        .groupBy("customer_unique_id")
+        .agg(F.min("m").alias("first_month"), F.count_distinct("m").alias("months"))
+    )
+    return per_person.groupBy(
+        F.year("first_month").alias("cohort_year"), F.month("first_month").alias("cohort_month")
+    ).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count_if(F.col("months") > 1).alias("repeat_people"),
+        (F.count_if(F.col("months") > 1) / F.count(F.lit(1))).alias("repeat_rate"),
+    )
+
+
+def delivery_by_state_pair(fact: DataFrame, dim_customers: DataFrame, dim_sellers: DataFrame) -> DataFrame:
+    """Delivered item rows, on-time rate and mean delivery days per seller state
+    and customer state.
+
+    Delivered items are first aggregated per seller and customer state, so the
+    largest seller reaches the seller join as one row per customer state.
+    """
+    delivered = fact.where(F.col("is_delivered") == 1).select("seller_id", "customer_id", "is_on_time", "delivery_days")
+    with_state = delivered.join(dim_customers.select("customer_id", "customer_state"), "customer_id", "left")
+    per_seller = with_state.groupBy("seller_id", "customer_state").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("is_on_time").alias("on_time"), F.sum("delivery_days").alias("days")
+    )
+    located = per_seller.join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return located.groupBy("seller_state", "customer_state").agg(
+        F.sum("items").alias("delivered_items"),
+        (F.sum("on_time") / F.sum("items")).alias("on_time_rate"),
+        (F.sum("days") / F.sum("items")).alias("avg_delivery_days"),
+    )

@@ -639,6 +639,27 @@ SELECT seller_id, seller_zip_code_prefix, seller_city,
 FROM stg_sellers
 """
 
+COHORT_REPEAT_PURCHASES = _with("""
+SELECT CAST(year(first_month) AS INTEGER) AS cohort_year, CAST(month(first_month) AS INTEGER) AS cohort_month,
+  count(*) AS people, count(*) FILTER (WHERE months > 1) AS repeat_people,
+  count(*) FILTER (WHERE months > 1) / count(*) AS repeat_rate
+FROM (
+  SELECT c.customer_unique_id, min(date_trunc('month', o.order_purchase_timestamp)) AS first_month,
+    count(DISTINCT date_trunc('month', o.order_purchase_timestamp)) AS months
+  FROM current_orders o JOIN dim_customers c ON o.customer_id = c.customer_id
+  WHERE c.customer_unique_id IS NOT NULL
+  GROUP BY c.customer_unique_id)
+GROUP BY 1, 2
+""")
+
+DELIVERY_BY_STATE_PAIR = _with("""
+SELECT s.seller_state, c.customer_state, count(*) AS delivered_items,
+  sum(f.is_on_time) / count(*) AS on_time_rate, sum(f.delivery_days) / count(*) AS avg_delivery_days
+FROM fact f LEFT JOIN dim_customers c ON f.customer_id = c.customer_id LEFT JOIN dim_sellers s ON f.seller_id = s.seller_id
+WHERE f.is_delivered = 1
+GROUP BY 1, 2
+""")
+
 # Query name -> statement, for every job whose result the statements state.
 BY_QUERY = {
     name.lower(): value

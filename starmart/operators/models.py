@@ -130,7 +130,7 @@ def late_delivery_risk(features: DataFrame, seed: int = 11) -> DataFrame:
         outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5, seed=seed)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=30, maxDepth=5, seed=seed)
     model = Pipeline(stages=[*indexers, encoder, assembler, gbt]).fit(training)
     scored = model.transform(features)
     return scored.select(

@@ -234,14 +234,21 @@ def table_preview(df: DataFrame, order_by: Sequence[str], n: int = 10) -> DataFr
     return df.orderBy(*[F.asc_nulls_last(c) for c in order_by]).limit(n)
 
 
-def star_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row count of each star table, names upper-cased, largest first."""
+def star_row_counts(tables: Mapping[str, DataFrame], with_total: bool = False) -> DataFrame:
+    """Row count of each star table, names upper-cased, largest first; with
+    ``with_total`` a final ``TOTAL`` row sums them."""
     parts = [t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n.upper()).alias("table_name"), "row_count")
              for n, t in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy(F.desc("row_count"), F.asc("table_name"))
+    ordered = out.withColumn("_total_last", F.lit(0))
+    if with_total:
+        total = out.agg(F.sum("row_count").cast("long").alias("row_count")).select(
+            F.lit("TOTAL").alias("table_name"), "row_count", F.lit(1).alias("_total_last")
+        )
+        ordered = ordered.unionByName(total)
+    return ordered.orderBy("_total_last", F.desc("row_count"), F.asc("table_name")).drop("_total_last")
 
 
 def row_count_reconciliation(pairs: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:

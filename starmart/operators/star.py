@@ -241,13 +241,20 @@ def dim_products(current_products: DataFrame, live_translation: DataFrame) -> Da
     )
 
 
-def spine_bounds(current_orders: DataFrame) -> DataFrame:
+def spine_bounds(current_orders: DataFrame, whole_days: bool = False) -> DataFrame:
     """One row: the date spine's first instant ``lo`` (earliest purchase), its
     last allowed instant ``hi`` (latest estimate), and the first and last
-    calendar days it covers. No orders, or ``lo > hi``, give an empty spine."""
+    calendar days it covers. No orders, or ``lo > hi``, give an empty spine.
+
+    By default the spine keeps the first purchase's time of day, so the last
+    estimate's own day is missing when the purchase was later in its day.
+    ``whole_days`` starts at midnight instead, so that day is always covered.
+    """
     b = current_orders.agg(
         F.min("order_purchase_timestamp").alias("lo"), F.max("order_estimated_delivery_date").alias("hi")
     )
+    if whole_days:
+        b = b.select(F.to_date("lo").cast("timestamp_ntz").alias("lo"), "hi")
     lo, hi = F.col("lo"), F.col("hi")
     # Days are added to lo with its time of day kept, so hi's own day is only
     # reached when lo is not later in its day than hi.

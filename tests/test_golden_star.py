@@ -144,3 +144,24 @@ def test_item_shares_sum_to_each_payment(spark, golden):
     got = {(r.order_id, r.order_item_id): float(r.allocated_payment) for r in rows if r.allocated_payment is not None}
     # o1 pays 165 for items of 110 and 55.
     assert got[("o1", 1)] == 110.0 and got[("o1", 2)] == 55.0
+
+
+def test_whole_day_spine_reaches_the_last_estimate(spark, golden):
+    from starmart.operators.star import Star, dim_date, spine_bounds
+    from starmart.sources.staging import Staging
+
+    star = Star(Staging(spark, golden))
+    days = dim_date(spine_bounds(star.current_orders, whole_days=True)).orderBy("date").collect()
+    assert len(days) == 41
+    assert days[0].date.hour == 0 and days[-1].date_id == 20170210
+
+
+def test_row_counts_with_a_total(spark, golden):
+    from starmart.operators.reports import star_row_counts
+    from starmart.operators.star import Star
+    from starmart.sources.staging import Staging
+
+    rows = star_row_counts(Star(Staging(spark, golden)).tables(), with_total=True).collect()
+    assert rows[-1].table_name == "TOTAL"
+    assert rows[-1].row_count == sum(r.row_count for r in rows[:-1])
+    assert [r.table_name for r in rows[:-1]][0] == "DIM_DATE"
