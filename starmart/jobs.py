@@ -433,7 +433,7 @@ def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def revived_deleted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders deleted last but still shown through an older live version."""
     r = cdc.revived_deletes(Staging(spark, folder).stg_orders, "order_id", shown=["order_status"])
-    return r.select("order_id", "deleted_at", "shown_synced_at", "shown_order_status")
+    return r.select("order_id", "deleted_at", "shown_synced_at", F.col("shown_order_status").alias("shown_status"))
 
 
 def checkpoint_marks(spark: SparkSession, folder: str) -> DataFrame:

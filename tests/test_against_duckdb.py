@@ -22,8 +22,11 @@ ORDERED = {"monthly_revenue", "revenue_by_location", "most_reviewed_products", "
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, name, folder):
     path = odd_dir() if folder == "odd" else data_dir(folder)
-    expected = duck(path).execute(BY_QUERY[name]).fetchall()
-    got = getattr(jobs, name)(spark, path).collect()
+    cursor = duck(path).execute(BY_QUERY[name])
+    expected = cursor.fetchall()
+    df = getattr(jobs, name)(spark, path)
+    assert df.columns == [d[0] for d in cursor.description]
+    got = df.collect()
     assert as_bag(got) == as_bag(expected)
     if name in ORDERED:
         assert [tuple(normalize(v) for v in r) for r in got] == [tuple(normalize(v) for v in r) for r in expected]
