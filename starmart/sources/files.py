@@ -9,6 +9,7 @@ arrive as many files.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -148,6 +149,7 @@ def ingest_directory(spark: SparkSession, folder: str, store: TableStore, prefix
     files = list_csv_files(spark, folder)
     if not files:
         raise FileNotFoundError(f"no CSV files in {folder}")
+    log = logging.getLogger(__name__)
     loaded = []
     for path in files:
         name = table_name_for(path.rsplit("/", 1)[-1], prefix)
@@ -156,15 +158,21 @@ def ingest_directory(spark: SparkSession, folder: str, store: TableStore, prefix
         if result.status != "success":
             raise RuntimeError(f"loading {path} failed: {result.error}")
         loaded.append(LoadedTable(name, result.rows or 0, list(df.columns), result))
+        log.info("loaded %s into %s: %d rows", path, name, result.rows or 0)
+    log.info("loaded %d files, %d rows in total", len(loaded), sum(t.rows for t in loaded))
     return loaded
 
 
 MANIFEST_SCHEMA = "table_name string, rows bigint, columns array<string>"
 
 
-def loaded_manifest(spark: SparkSession, loaded: Sequence[LoadedTable]) -> DataFrame:
-    """Loaded tables with their row counts (observed during the writes) and columns."""
-    return spark.createDataFrame([(t.table_name, t.rows, t.columns) for t in loaded], MANIFEST_SCHEMA)
+def loaded_manifest(spark: SparkSession, loaded: Sequence[LoadedTable], total: bool = False) -> DataFrame:
+    """Loaded tables with their row counts (observed during the writes) and
+    columns; with ``total``, a final ``total`` row sums the rows of all files."""
+    rows = [(t.table_name, t.rows, t.columns) for t in loaded]
+    if total:
+        rows.append(("total", sum(t.rows for t in loaded), []))
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
 def ingest_manifest(tables: Mapping[str, DataFrame], total: bool = True) -> DataFrame:

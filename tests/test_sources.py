@@ -65,6 +65,8 @@ def test_loading_a_folder_twice_replaces_tables(spark, scratch):
         loaded = files.ingest_directory(spark, f"{scratch}/in", store, prefix="shop_")
     manifest = {r.table_name: (r.rows, r.columns) for r in files.loaded_manifest(spark, loaded).collect()}
     assert manifest == {"order_payments_table": (2, ["order_id", "value"]), "sellers_table": (1, ["seller_id", "zip"])}
+    total = [r for r in files.loaded_manifest(spark, loaded, total=True).collect() if r.table_name == "total"]
+    assert total[0].rows == 3 and total[0].columns == []
     assert store.read("order_payments_table").count() == 2
     assert store.read("sellers_table").first().zip == "01037"
 
