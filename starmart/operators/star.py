@@ -327,6 +327,17 @@ class Star:
     def __init__(self, staging: Staging):
         self.staging = staging
 
+    def share(self, *names: str) -> "Star":
+        """Materialize intermediate tables that several outputs read, once each.
+
+        Each is written by ``DataFrame.checkpoint`` to the session's shared
+        checkpoint folder, which also cuts its lineage; later outputs read it
+        back instead of re-deduplicating the log. Call before reading outputs.
+        """
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     # cleaned inputs
     @cached_property
     def live_items(self) -> DataFrame:

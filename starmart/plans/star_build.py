@@ -10,12 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmart.operators.star import Star
+from starmart.session import checkpoint_root
 from starmart.sinks.tables import TableStore, WriteResult, write_report
 
+# Deduplicated logs that more than one star table reads.
+SHARED = ("current_geolocation", "fact_order_versions")
 
-def build_star(star: Star, store: TableStore) -> DataFrame:
+
+def build_star(star: Star, store: TableStore, share: bool = True) -> DataFrame:
     """Write ``dim_customers``, ``dim_sellers``, ``dim_products``, ``dim_date``
-    and then ``fact_orders``; return one report row per table."""
+    and then ``fact_orders``; return one report row per table.
+
+    With ``share``, the geolocation and orders deduplications (each read by
+    two tables) are checkpointed once to the shared checkpoint folder first.
+    """
+    if share:
+        checkpoint_root(store.spark)
+        star.share(*SHARED)
     results: list[WriteResult] = []
     for name, df in star.tables().items():
         results.append(store.write(name, df))
