@@ -574,22 +574,15 @@ def stream_current_orders(spark: SparkSession, folder: str, target: str | None =
     root = target or work_dir(spark, "stream_replica")
     store = TableStore(spark, f"{root}/tables")
     streams.maintain_replica(_stream(spark, folder, "stg_orders"), ["order_id"], store, "orders_replica", f"{root}/checkpoint")
-    return cdc.visible(store.read("orders_replica"))
+    return cdc.visible(streams.read_replica(store, "orders_replica", ["order_id"]))
 
 
 def stream_order_status_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Orders per current status, from a streamed replica of the order log."""
     root = target or work_dir(spark, "stream_status")
     store = TableStore(spark, f"{root}/tables")
-    streams.maintain_replica(
-        _stream(spark, folder, "stg_orders"),
-        ["order_id"],
-        store,
-        "orders_replica",
-        f"{root}/checkpoint",
-        derived={"order_status_counts": streams.status_counts},
-    )
-    return store.read("order_status_counts")
+    streams.maintain_replica(_stream(spark, folder, "stg_orders"), ["order_id"], store, "orders_replica", f"{root}/checkpoint")
+    return streams.status_counts(cdc.visible(streams.read_replica(store, "orders_replica", ["order_id"])))
 
 
 def display_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,6 +72,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def read_since(self, name: str, first: str) -> DataFrame:
+        """All committed versions from ``first`` on, as one DataFrame (a log of deltas)."""
+        paths = [f"{self.root}/{name}/{v}" for v in self.versions(name) if v >= first]
+        if not paths:
+            raise FileNotFoundError(f"table {name} has no committed version from {first}")
+        return self.spark.read.parquet(*paths)
+
     def read(self, name: str, before: str | None = None) -> DataFrame:
         path = self.current_path(name, before)
         if path is None:

@@ -7,8 +7,8 @@ a ``TableStore`` table named after the batch id: replaying a batch after a
 crash rewrites the same version, so every batch is applied once.
 
 No watermark is set: change timestamps arrive late and out of order, and
-every job must count late rows too. Their state is bounded by the grouping
-keys (table and day; seller), or lives in the replica table itself.
+every job must count late rows too. State is bounded by the grouping keys
+(table and day; seller; one winning version per replicated key).
 """
 
 from __future__ import annotations
@@ -112,43 +112,65 @@ def seller_item_totals(items: DataFrame, store: TableStore, name: str, checkpoin
     )
 
 
+COMPACTED = "z"
+
+
 def maintain_replica(
     changes: DataFrame,
     keys: Sequence[str],
     store: TableStore,
     replica: str,
     checkpoint: str,
-    derived: Mapping[str, callable] | None = None,
+    compact_every: int = 20,
 ) -> None:
     """Keep a keyed replica current from a change stream.
 
-    The replica stores each key's winning version with its change columns,
-    tombstones included, so a late, older change never revives a deleted key.
-    Batch ``n`` merges its changes into the replica of the batches before it
-    and publishes version ``n``; replaying ``n`` gives the same version.
-    ``derived`` tables (name -> function of the visible replica) are
-    republished from each new version.
+    Spark's state store keeps each key's winning version (newest sync time,
+    then greatest change id), tombstones included, so a late, older change
+    never revives a deleted key and arrival order does not matter. Each
+    micro-batch publishes only the winners of the keys it touched, as version
+    ``b<batch>`` of ``replica``: work per batch grows with the batch, not with
+    the replica, and replaying a batch after a restart rewrites the same
+    version. Every ``compact_every`` batches the deltas are merged into one
+    compacted version, which readers start from.
     """
+    winners = cdc.winning_versions(changes, keys)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        previous = store.read(replica, before=version) if store.current_path(replica, before=version) else None
-        state = cdc.apply_changes(previous, batch, keys)
-        result = store.write(replica, state, version=version)
+        result = store.write(replica, batch, version=version)
         if result.status != "success":
             raise RuntimeError(f"replica write failed: {result.error}")
-        current = cdc.visible(store.read(replica))
-        for table, build in (derived or {}).items():
-            store.write(table, build(current), version=version)
+        if (batch_id + 1) % compact_every == 0:
+            compact_replica(store, replica, keys, version)
 
     run_available(
-        changes.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        winners.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _first_live_version(store: TableStore, replica: str) -> str:
+    versions = store.versions(replica)
+    compacted = [v for v in versions if v.endswith(COMPACTED)]
+    return compacted[-1] if compacted else versions[0]
+
+
+def read_replica(store: TableStore, replica: str, keys: Sequence[str]) -> DataFrame:
+    """The replica's state: each key's winning version, tombstones included,
+    merged from the last compacted version and the deltas after it."""
+    deltas = store.read_since(replica, _first_live_version(store, replica))
+    return cdc.winning_versions(deltas, keys)
+
+
+def compact_replica(store: TableStore, replica: str, keys: Sequence[str], upto: str) -> None:
+    """Merge the replica's versions up to ``upto`` into one compacted version."""
+    store.write(replica, read_replica(store, replica, keys), version=upto + COMPACTED)
+
+
 def status_counts(current_orders: DataFrame) -> DataFrame:
     """Orders per status among visible replica rows; NULL is its own status."""
     return current_orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("orders"))

@@ -53,21 +53,25 @@ def test_replica_from_late_and_split_batches_equals_batch_replica(spark, scratch
     late = split_into_files(spark, newest_first.where("not _half").drop("_half"), f"{scratch}/b", 2)
     inbox = f"{scratch}/inbox"
     store = TableStore(spark, f"{scratch}/tables")
-    derived = {"status": streams.status_counts}
 
     def run():
         stream = streams.change_stream(spark, inbox, log.schema, max_files=1)
-        streams.maintain_replica(stream, ["order_id"], store, "replica", f"{scratch}/ck", derived)
+        streams.maintain_replica(stream, ["order_id"], store, "replica", f"{scratch}/ck", compact_every=3)
 
     arrive(early, inbox)
     run()
     arrive(late, inbox)
     run()
+    replica = streams.read_replica(store, "replica", ["order_id"])
     expected = cdc.visible(cdc.winning_versions(log, "order_id"))
-    assert as_bag(cdc.visible(store.read("replica")).collect()) == as_bag(expected.collect())
+    assert as_bag(cdc.visible(replica).collect()) == as_bag(expected.collect())
     counts = expected.groupBy("order_status").count()
-    assert as_bag(store.read("status").collect()) == as_bag(counts.collect())
-    assert len(store.versions("replica")) == 4
+    assert as_bag(streams.status_counts(cdc.visible(replica)).collect()) == as_bag(counts.collect())
+    versions = store.versions("replica")
+    # Four batches, one compaction after the third.
+    assert len([v for v in versions if not v.endswith("z")]) == 4 and versions[3].endswith("z")
+    # Deltas hold only the keys each batch touched.
+    assert store.read_since("replica", versions[0]).count() < 4 * expected.count()
 
 
 def test_daily_counts_and_seller_totals_after_restart(spark, scratch):
