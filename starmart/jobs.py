@@ -558,7 +558,7 @@ def stream_daily_change_counts(spark: SparkSession, folder: str, target: str | N
     store = TableStore(spark, f"{root}/tables")
     sources = {t: _stream(spark, folder, t) for t in ("stg_orders", "stg_order_items", "stg_payments")}
     streams.daily_change_counts(sources, store, "daily_change_counts", f"{root}/checkpoint")
-    return store.read("daily_change_counts")
+    return streams.read_updates(store, "daily_change_counts", streams.DAILY_KEYS)
 
 
 def stream_seller_item_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -566,7 +566,7 @@ def stream_seller_item_totals(spark: SparkSession, folder: str, target: str | No
     root = target or work_dir(spark, "stream_sellers")
     store = TableStore(spark, f"{root}/tables")
     streams.seller_item_totals(_stream(spark, folder, "stg_order_items"), store, "seller_item_totals", f"{root}/checkpoint")
-    return store.read("seller_item_totals")
+    return streams.read_updates(store, "seller_item_totals", streams.SELLER_KEYS)
 
 
 def stream_current_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -64,9 +64,45 @@ def append_changes(stream: DataFrame, sink: str, checkpoint: str) -> None:
     run_available(q)
 
 
+BATCH = "_batch"
+
+
+def publish_updates(totals: DataFrame, store: TableStore, name: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode and publish each micro-batch's
+    changed groups (their running totals) as version ``b<batch>`` of ``name``.
+
+    Only groups touched by a batch are written, and a replayed batch rewrites
+    its own version.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        result = store.write(name, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), version=batch_version(batch_id))
+        if result.status != "success":
+            raise RuntimeError(f"{name} write failed: {result.error}")
+
+    run_available(
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(publish)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_updates(store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:
+    """Current totals: per group, the row of the latest batch that updated it."""
+    deltas = store.read_since(name, store.versions(name)[0])
+    values = [c for c in deltas.columns if c not in keys and c != BATCH]
+    latest = deltas.groupBy(*keys).agg(F.max(F.struct(BATCH, *values)).alias("_u"))
+    return latest.select(*keys, *[F.col(f"_u.{c}").alias(c) for c in values])
+
+
+DAILY_KEYS = ("table_name", "day")
+
+
 def daily_change_counts(streams: Mapping[str, DataFrame], store: TableStore, name: str, checkpoint: str) -> None:
     """Changes per table and UTC day of replication, split into deletes and
-    unknown delete flags; the complete result is republished each batch."""
+    unknown delete flags; read the result with ``read_updates(store, name, DAILY_KEYS)``."""
     tagged = [s.select(F.lit(t).alias("table_name"), SYNCED_AT, DELETED) for t, s in streams.items()]
     union = tagged[0]
     for s in tagged[1:]:
@@ -77,39 +113,23 @@ def daily_change_counts(streams: Mapping[str, DataFrame], store: TableStore, nam
         F.count_if(F.col(DELETED).isNull()).alias("unknown_flags"),
     )
     out = counts.select("table_name", utc_day(F.col("w.start")).alias("day"), "changes", "deletes", "unknown_flags")
+    publish_updates(out, store, name, checkpoint)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(name, batch, version=batch_version(batch_id))
 
-    run_available(
-        out.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+SELLER_KEYS = ("seller_id",)
 
 
 def seller_item_totals(items: DataFrame, store: TableStore, name: str, checkpoint: str) -> None:
-    """Running live item rows and item value per seller. The aggregation is
-    combined within each micro-batch before it reaches the state store, so
-    the largest seller costs one state update per batch and task."""
+    """Running live item rows and item value per seller; read the result with
+    ``read_updates(store, name, SELLER_KEYS)``. The aggregation is combined
+    within each micro-batch before it reaches the state store, so the largest
+    seller costs one state update per batch and task."""
     live = items.where(F.col(DELETED) == F.lit(False))
     totals = live.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("item_rows"),
         F.sum(F.col("price") + F.col("freight_value")).cast(MONEY_SUM).alias("item_value"),
     )
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(name, batch, version=batch_version(batch_id))
-
-    run_available(
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    publish_updates(totals, store, name, checkpoint)
 
 
 COMPACTED = "z"

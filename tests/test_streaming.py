@@ -96,8 +96,8 @@ def test_daily_counts_and_seller_totals_after_restart(spark, scratch):
     expected = live.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("item_rows"), F.sum(F.col("price") + F.col("freight_value")).alias("item_value")
     )
-    assert as_bag(store.read("sellers").collect()) == as_bag(expected.collect())
-    daily = store.read("daily")
+    assert as_bag(streams.read_updates(store, "sellers", streams.SELLER_KEYS).collect()) == as_bag(expected.collect())
+    daily = streams.read_updates(store, "daily", streams.DAILY_KEYS)
     assert daily.agg(F.sum("changes")).first()[0] == items.count()
     assert daily.agg(F.sum("deletes")).first()[0] == items.where(F.col("_deleted")).count()
     assert daily.agg(F.sum("unknown_flags")).first()[0] == items.where(F.col("_deleted").isNull()).count()
