@@ -27,53 +27,83 @@ class Relationship:
     parent_column: str
 
 
-def _key_matches(rel: Relationship) -> DataFrame:
-    """Child rows counted per key, with whether the key exists in the parent."""
-    keys = rel.child.groupBy(F.col(rel.child_column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    parents = rel.parent.select(F.col(rel.parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    parents = parents.withColumn("_found", F.lit(True))
-    return keys.join(parents, "_k", "left")
+def _grouped(relationships: Sequence[Relationship], side: str) -> list[tuple[DataFrame, list[tuple[str, str]]]]:
+    """Relationships grouped by their child (or parent) DataFrame: (df, [(name, column)])."""
+    groups: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
+    for rel in relationships:
+        df, col = (rel.child, rel.child_column) if side == "child" else (rel.parent, rel.parent_column)
+        groups.setdefault(id(df), (df, []))[1].append((rel.name, col))
+    return list(groups.values())
+
+
+def _keys_by_relationship(relationships: Sequence[Relationship], side: str) -> DataFrame:
+    """Rows ``(_rel, _k)``: every row's key for every relationship it takes part in.
+
+    Each DataFrame is read once however many relationships use it; its keys
+    are exploded into one row per relationship. Keys compare as text.
+    """
+    parts = []
+    for df, pairs in _grouped(relationships, side):
+        pairs_col = F.array(*[F.struct(F.lit(n).alias("_rel"), F.col(c).cast("string").alias("_k")) for n, c in pairs])
+        parts.append(df.select(F.explode(pairs_col).alias("_e")).select("_e._rel", "_e._k"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _all_relationships(spark, relationships: Sequence[Relationship]) -> DataFrame:
+    return spark.createDataFrame([(r.name,) for r in relationships], "_rel string")
 
 
 def referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship: child rows, rows with a NULL key, and orphans (a
-    non-NULL key no parent row has; exact match)."""
-    parts = []
-    for rel in relationships:
-        matched = _key_matches(rel)
-        parts.append(
-            matched.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("child_rows"),
-                F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("null_keys"),
-                F.coalesce(
-                    F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))), F.lit(0)
-                ).cast("long").alias("orphan_rows"),
-            ).select(F.lit(rel.name).alias("relationship"), "*")
-        )
-    return _union(parts)
+    non-NULL key no parent row has; exact match).
+
+    All relationships run as one plan: child keys are counted per
+    (relationship, key), combined map-side, and meet the distinct parent keys
+    in a single join.
+    """
+    counts = _keys_by_relationship(relationships, "child").groupBy("_rel", "_k").agg(F.count(F.lit(1)).alias("_n"))
+    parents = (
+        _keys_by_relationship(relationships, "parent").where(F.col("_k").isNotNull()).distinct().withColumn("_found", F.lit(True))
+    )
+    matched = counts.join(parents, ["_rel", "_k"], "left")
+    per_rel = matched.groupBy("_rel").agg(
+        F.sum("_n").alias("child_rows"),
+        F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("null_keys"),
+        F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))).alias("orphan_rows"),
+    )
+    names = _all_relationships(relationships[0].child.sparkSession, relationships)
+    return names.join(per_rel, "_rel", "left").select(
+        F.col("_rel").alias("relationship"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("child_rows", "null_keys", "orphan_rows")],
+    )
 
 
 def relationship_cardinality(relationships: Sequence[Relationship]) -> DataFrame:
     """Per star relationship, named by the dimension: dimension keys repeated
     in it, dimension keys the fact never uses, and the most fact rows on one
-    existing key. Both sides are aggregated by key before they meet."""
-    parts = []
-    for rel in relationships:
-        dim = rel.parent.groupBy(F.col(rel.parent_column).alias("_k")).agg(F.count(F.lit(1)).alias("_d"))
-        fact = (
-            rel.child.where(F.col(rel.child_column).isNotNull())
-            .groupBy(F.col(rel.child_column).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("_f"))
-        )
-        both = dim.join(fact, "_k", "left")
-        parts.append(
-            both.agg(
-                F.count_if(F.col("_d") > 1).alias("duplicate_keys"),
-                F.count_if(F.col("_f").isNull() & F.col("_k").isNotNull()).alias("unused_keys"),
-                F.coalesce(F.max(F.when(F.col("_k").isNotNull(), F.col("_f"))), F.lit(0)).cast("long").alias("max_children"),
-            ).select(F.lit(rel.name).alias("dimension"), "*")
-        )
-    return _union(parts)
+    existing key. Both sides are counted per (relationship, key) before they
+    meet, and the fact is read once for all relationships."""
+    fact = (
+        _keys_by_relationship(relationships, "child")
+        .where(F.col("_k").isNotNull())
+        .groupBy("_rel", "_k")
+        .agg(F.count(F.lit(1)).alias("_f"))
+    )
+    dim = _keys_by_relationship(relationships, "parent").groupBy("_rel", "_k").agg(F.count(F.lit(1)).alias("_d"))
+    both = dim.join(fact, ["_rel", "_k"], "left")
+    per_rel = both.groupBy("_rel").agg(
+        F.count_if(F.col("_d") > 1).alias("duplicate_keys"),
+        F.count_if(F.col("_f").isNull() & F.col("_k").isNotNull()).alias("unused_keys"),
+        F.max(F.when(F.col("_k").isNotNull(), F.col("_f"))).alias("max_children"),
+    )
+    names = _all_relationships(relationships[0].child.sparkSession, relationships)
+    return names.join(per_rel, "_rel", "left").select(
+        F.col("_rel").alias("dimension"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("duplicate_keys", "unused_keys", "max_children")],
+    )
 
 
 @dataclass(frozen=True)
