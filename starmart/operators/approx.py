@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import checkpoint_root
+
 # HyperLogLog with 2^14 registers: about 0.8% relative standard error.
 HLL_LG_K = 14
 # Below this many distinct values the estimate is replaced by an exact count.
@@ -23,8 +25,12 @@ def approx_distinct(df: DataFrame, by: Sequence[str], column: str, alias: str =
 
     Groups whose estimate is small are recounted exactly from their own rows;
     the recount only touches small groups, so its shuffle is bounded by
-    ``EXACT_BELOW`` distinct values per group.
+    ``EXACT_BELOW`` distinct values per group. The narrow (group, value) rows
+    are checkpointed once to the shared checkpoint folder, so the recount
+    re-reads them instead of recomputing whatever produced ``df``.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.select(*by, column).checkpoint(eager=True)
     est = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), HLL_LG_K)).alias("_estimate"),
