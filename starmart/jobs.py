@@ -24,7 +24,7 @@ from starmart.plans.star_build import build_star, overwrite_table
 from starmart.session import work_dir
 from starmart.sinks.tables import TableStore
 from starmart.sources import files
-from starmart.sources.staging import STAGING_KEYS, STAGING_TABLES, Staging, table_path
+from starmart.sources.staging import STAGING_KEYS, STAGING_TABLES, Staging
 from starmart.streaming import changes as streams
 
 
@@ -569,7 +569,7 @@ def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, table)).schema
+    schema = Staging(spark, folder).table(table).schema
     return streams.change_stream(spark, folder, schema, file_pattern=f"{table}.parquet")
 
 

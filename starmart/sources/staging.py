@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.schemas import DECLARED
+
 # Change columns the replication service appends to every staging row.
 SYNCED_AT = "_synced_at"
 DELETED = "_deleted"
@@ -39,9 +41,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, declared: bool = True) -> DataFrame:
+    """Read one table of a folder, with its declared schema when it has one."""
+    reader = spark.read
+    if declared and name in DECLARED:
+        reader = reader.schema(DECLARED[name])
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass
@@ -50,11 +55,12 @@ class Staging:
 
     spark: SparkSession
     folder: str
+    declared: bool = True
     _cache: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = read_table(self.spark, self.folder, name, self.declared)
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:

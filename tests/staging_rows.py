@@ -11,29 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-CHANGE = "_synced_at timestamp, _deleted boolean, _change_id string"
-SCHEMAS = {
-    "stg_orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
-    "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
-    "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, " + CHANGE,
-    "stg_order_items": "order_id string, order_item_id int, product_id string, seller_id string, "
-    "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2), " + CHANGE,
-    "stg_payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, "
-    "payment_value decimal(18,2), " + CHANGE,
-    "stg_reviews": "review_id string, order_id string, review_score int, review_comment_title string, "
-    "review_comment_message string, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz, " + CHANGE,
-    "stg_customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
-    "customer_city string, customer_state string, " + CHANGE,
-    "stg_products": "product_id string, product_category_name string, product_name_lenght int, "
-    "product_description_lenght int, product_photos_qty int, product_weight_g double, product_length_cm double, "
-    "product_height_cm double, product_width_cm double, " + CHANGE,
-    "stg_sellers": "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string, " + CHANGE,
-    "stg_geolocation": "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
-    "geolocation_city string, geolocation_state string, " + CHANGE,
-    "stg_category_translation": "product_category_name string, product_category_name_english string, " + CHANGE,
-    "pipeline_checkpoint": "table_name string, last_sync_timestamp timestamp, last_run_time timestamp, "
-    "rows_processed bigint, status string",
-}
+from starmart.sources.schemas import DECLARED
+
+SCHEMAS = DECLARED
 
 UTC = dt.timezone.utc
 
@@ -54,6 +34,8 @@ def money(x) -> Decimal:
 def write_staging(spark: SparkSession, folder: str, rows: dict[str, list[tuple]]) -> str:
     """Write one Parquet table per staging name (missing names are empty)."""
     for name, schema in SCHEMAS.items():
+        if name == "raw_products":
+            continue
         spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet"
         )
