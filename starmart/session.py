@@ -44,11 +44,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when neither is set, as in a local test, a private folder is created
     and registered as the checkpoint dir.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="starmart-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        # DataFrame.checkpoint writes under the SparkContext's folder.
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
