@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from starmart.functions.money import round_money, round_money_mean, round_scaled_mean
 from starmart.operators.star import DELAYED, ON_TIME, PENDING, with_purchase_calendar
+from starmart.session import checkpoint_root
 
 SCORE_DECIMAL = "decimal(20,10)"
 
@@ -211,6 +212,24 @@ STAR_DETAIL_COLUMNS = [
 ]
 
 
+# Most distinct keys a dimension is pre-filtered by through a broadcast.
+BROADCAST_KEYS = 100_000
+
+
+def only_keys(dim: DataFrame, rows: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
+    """``dim`` restricted to the keys ``rows`` carries, when there are at most
+    ``limit`` of them (checked first); otherwise ``dim`` unchanged.
+
+    The keys travel as a broadcast semi-join, which Catalyst pushes below the
+    dimension's own deduplication, so only those keys' versions are read
+    through.
+    """
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
+    if keys.limit(limit + 1).count() > limit:
+        return dim
+    return dim.join(F.broadcast(keys), key, "left_semi")
+
+
 def star_detail(
     fact: DataFrame,
     dim_customers: DataFrame,
@@ -219,12 +238,29 @@ def star_detail(
     bounds: DataFrame,
     n: int = 10,
 ) -> DataFrame:
-    """The first ``n`` fact rows joined to all four dimensions, in a total order."""
+    """The first ``n`` fact rows joined to all four dimensions, in a total order.
+
+    The order starts with (order_id, order_item_id), so the first ``n`` rows
+    can only carry the first ``n`` such pairs of the fact. Those pairs (at most
+    ``n`` rows, broadcast) cut the fact down to a head that is checkpointed;
+    each dimension is then restricted to the head's keys before the joins,
+    whose other columns only break ties among the few rows that remain.
+    """
+    pair_order = [F.asc_nulls_last("order_id"), F.asc_nulls_last("order_item_id")]
+    first_pairs = fact.select("order_id", "order_item_id").orderBy(*pair_order).limit(n)
+    p = F.broadcast(first_pairs.select(F.col("order_id").alias("_o"), F.col("order_item_id").alias("_i")))
+    checkpoint_root(fact.sparkSession)
+    head = fact.join(
+        p, F.col("order_id").eqNullSafe(F.col("_o")) & F.col("order_item_id").eqNullSafe(F.col("_i")), "left_semi"
+    ).checkpoint(eager=True)
+    customers = only_keys(dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id")
+    sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id")
+    products = only_keys(dim_products.select("product_id", "product_category_name_english"), head, "product_id")
     joined = (
-        with_purchase_calendar(fact, bounds, ("day_name", "month_name", "year"))
-        .join(dim_customers.select("customer_id", "customer_city", "customer_state"), "customer_id", "left")
-        .join(dim_sellers.select("seller_id", "seller_city", "seller_state"), "seller_id", "left")
-        .join(dim_products.select("product_id", "product_category_name_english"), "product_id", "left")
+        with_purchase_calendar(head, bounds, ("day_name", "month_name", "year"))
+        .join(customers, "customer_id", "left")
+        .join(sellers, "seller_id", "left")
+        .join(products, "product_id", "left")
     )
     return joined.select(*STAR_DETAIL_COLUMNS).orderBy(*[F.asc_nulls_last(c) for c in STAR_DETAIL_COLUMNS]).limit(n)
 
