@@ -14,16 +14,40 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution with skew-join
-# splitting and partition coalescing, UTC session time, Arrow transfers.
+# splitting and partition coalescing, UTC session time, Arrow transfers, and
+# RocksDB for streaming state (per-order replicas do not fit in heap memory).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
+# Target bytes per task: file splits on read and shuffle partitions after
+# adaptive coalescing.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_conf(input_bytes: int, cores: int) -> dict[str, str]:
+    """Partition settings for a cluster with ``cores`` task slots reading about
+    ``input_bytes`` of staging data.
+
+    Reads split into ``PARTITION_BYTES`` pieces. Shuffles start with enough
+    partitions to keep each under that size even when a join multiplies rows
+    (twice the input), never fewer than two waves of tasks, and adaptive
+    execution coalesces the small ones.
+    """
+    shuffle = max(2 * cores, -(-2 * input_bytes // PARTITION_BYTES))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+    }
+
 
 def build_session(master: str | None = None, app_name: str = "starmart", **conf: str) -> SparkSession:
     """A session with ``RECOMMENDED_CONF`` plus ``conf`` (dots written as ``__``)."""

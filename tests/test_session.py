@@ -17,3 +17,13 @@ def test_checkpoint_cuts_lineage(spark):
     checkpoint_root(spark)
     df = spark.range(10).checkpoint(eager=True)
     assert df.count() == 10
+
+
+def test_scale_settings_grow_with_input():
+    from starmart.session import PARTITION_BYTES, scale_conf
+
+    small = scale_conf(10 * 1024**2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    huge = scale_conf(100 * 1024**4, cores=8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 2 * 100 * 1024**4 // PARTITION_BYTES
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
