@@ -21,8 +21,8 @@ def location_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: in
 
     Identical coordinates are collapsed into one weighted point first, which
     keeps training small whatever the number of customers. Iterates until no
-    center moves, so every point is nearest its own center and each center is
-    the mean of its points. Output: ``cluster_id``, ``center_lat``,
+    center moves by more than 1e-9 degrees, so every point is nearest its own
+    center and each center is the mean of its points. Output: ``cluster_id``, ``center_lat``,
     ``center_lng`` and ``customers`` (points per cluster).
     """
     weighted = points.groupBy("lat", "lng").agg(F.count(F.lit(1)).cast("double").alias("weight"))
@@ -32,7 +32,7 @@ def location_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     best = None
     for attempt in range(5):
         model = KMeans(
-            k=k_eff, seed=seed + attempt, maxIter=max_iter, tol=0.0, weightCol="weight", featuresCol="features"
+            k=k_eff, seed=seed + attempt, maxIter=max_iter, tol=1e-9, weightCol="weight", featuresCol="features"
         ).fit(features)
         assigned = model.transform(features)
         sizes = assigned.groupBy("prediction").agg(F.sum("weight").alias("w"))
