@@ -612,3 +612,14 @@ def stream_order_status_counts(spark: SparkSession, folder: str, target: str | N
     streams.maintain_replica(_stream(spark, folder, "stg_orders"), ["order_id"], store, "orders_replica", f"{root}/checkpoint")
     return streams.status_counts(cdc.visible(streams.read_replica(store, "orders_replica", ["order_id"])))
 
+
+
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rate and mean hours to answer per review score."""
+    return reports.review_response_times(_star(spark, folder).current_reviews)
+
+
+def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment rows, amount and share per purchase month and payment type."""
+    s = _star(spark, folder)
+    return reports.payment_mix_by_month(s.live_payments, s.current_orders)

@@ -660,6 +660,23 @@ WHERE f.is_delivered = 1
 GROUP BY 1, 2
 """)
 
+REVIEW_RESPONSE_TIMES = _with("""
+SELECT review_score, count(*) AS reviews,
+  count(*) FILTER (WHERE review_answer_timestamp IS NOT NULL AND review_creation_date IS NOT NULL) AS answered,
+  avg(epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0 AS avg_hours_to_answer
+FROM current_reviews GROUP BY review_score
+""")
+
+PAYMENT_MIX_BY_MONTH = _with("""
+SELECT year, month, payment_type, payments, amount,
+  CAST(amount AS DOUBLE) / nullif(CAST(sum(amount) OVER (PARTITION BY year, month) AS DOUBLE), 0) AS amount_share
+FROM (
+  SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year, CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
+    p.payment_type, count(*) AS payments, CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS amount
+  FROM live_payments p JOIN current_orders o ON p.order_id = o.order_id
+  GROUP BY 1, 2, 3)
+""")
+
 # Query name -> statement, for every job whose result the statements state.
 BY_QUERY = {
     name.lower(): value

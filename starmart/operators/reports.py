@@ -325,3 +325,38 @@ def value_distribution(inputs: Mapping[str, DataFrame]) -> DataFrame:
         out = out.unionByName(p)
     total = F.sum("count").over(Window.partitionBy("column_name"))
     return out.withColumn("share", F.col("count") / total)
+
+
+def review_response_times(current_reviews: DataFrame) -> DataFrame:
+    """Per review score: current reviews, how many were answered, and the mean
+    hours from the review's creation to its answer over answered reviews."""
+    micros = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    hours = micros / F.lit(3_600_000_000)
+    answered = F.col("review_answer_timestamp").isNotNull() & F.col("review_creation_date").isNotNull()
+    return current_reviews.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(answered).alias("answered"),
+        F.avg(F.when(answered, hours)).alias("avg_hours_to_answer"),
+    )
+
+
+def payment_mix_by_month(live_payments: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: payment rows, amount paid and the
+    type's share of the month's amount. Payments are summed per order and type
+    before meeting the orders, and shares come from a window over the few
+    aggregated rows of each month."""
+    per_order = live_payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("payment_value").alias("_paid")
+    )
+    months = current_orders.select(
+        "order_id",
+        F.year("order_purchase_timestamp").alias("year"),
+        F.month("order_purchase_timestamp").alias("month"),
+    )
+    monthly = (
+        per_order.join(months, "order_id", "inner")
+        .groupBy("year", "month", "payment_type")
+        .agg(F.sum("_rows").alias("payments"), F.sum("_paid").cast("decimal(28,2)").alias("amount"))
+    )
+    month_total = F.sum("amount").over(Window.partitionBy("year", "month"))
+    return monthly.withColumn("amount_share", F.try_divide(F.col("amount").cast("double"), month_total.cast("double")))
