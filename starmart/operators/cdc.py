@@ -101,19 +101,45 @@ def snapshot_as_of(log: DataFrame, keys: Keys, as_of: Column) -> DataFrame:
     return visible(winning_versions(log.where(F.col(SYNCED_AT) <= as_of), keys))
 
 
-def scd2_history(log: DataFrame, keys: Keys) -> DataFrame:
+# Versions of one key above which the history routes that key through the
+# split path rather than a single window task.
+HOT_KEY_ROWS = 1_000_000
+
+
+def scd2_history(log: DataFrame, keys: Keys, method: str = "auto", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Type 2 history: each non-delete version with ``valid_from``, exclusive
     ``valid_to`` (the next version's sync time, delete or not) and ``is_current``.
 
-    Exact repeats are one version. The log is hash-partitioned on the key once;
-    deduplication and the ``lead`` window both reuse that partitioning.
+    Exact repeats are one version. Versions of a key are ordered by sync time,
+    change id, then payload.
+
+    ``method="window"`` is one ``lead`` over a window per key: a single
+    shuffle, but all versions of a key share one task. ``method="split"``
+    never gathers a key in one task: a version's successor has the same sync
+    time when another version shares it (an aggregation per key and sync
+    time), and otherwise the key's next sync time, found within day buckets
+    and, at a bucket's end, from a per-key table of bucket starts bounded by
+    days rather than rows; it costs several shuffles. ``method="auto"`` counts
+    rows per key first (combined map-side) and sends only keys with more than
+    ``hot_rows`` rows down the split path; at most rows / ``hot_rows`` keys
+    qualify, and they travel as a broadcast.
     """
     key_cols = _keys(keys)
-    by_key = log.repartition(*key_cols).dropDuplicates()
-    w = Window.partitionBy(*key_cols).orderBy(F.col(SYNCED_AT), F.col(CHANGE_ID), *[
-        F.col(c) for c in log.columns if c not in key_cols and c not in (SYNCED_AT, CHANGE_ID)
-    ])
-    versions = by_key.withColumn("valid_to", F.lead(SYNCED_AT).over(w))
+    if method == "auto":
+        hot = log.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(*key_cols)
+        hot = F.broadcast(hot)
+        cold_part = scd2_history(log.join(hot, key_cols, "left_anti"), key_cols, "window")
+        hot_part = scd2_history(log.join(hot, key_cols, "left_semi"), key_cols, "split")
+        return cold_part.unionByName(hot_part)
+    rest = [c for c in log.columns if c not in key_cols and c not in (SYNCED_AT, CHANGE_ID)]
+    if method == "window":
+        by_key = log.repartition(*key_cols).dropDuplicates()
+        w = Window.partitionBy(*key_cols).orderBy(F.col(SYNCED_AT), F.col(CHANGE_ID), *[F.col(c) for c in rest])
+        versions = by_key.withColumn("valid_to", F.lead(SYNCED_AT).over(w))
+    elif method == "split":
+        versions = _versions_with_successor(log.dropDuplicates(), key_cols, rest)
+    else:
+        raise ValueError(method)
     return versions.where(is_live()).select(
         *source_columns(log),
         F.col(SYNCED_AT).alias("valid_from"),
@@ -122,6 +148,31 @@ def scd2_history(log: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
+def _versions_with_successor(versions: DataFrame, key_cols: list[str], rest: list[str]) -> DataFrame:
+    """Add ``valid_to``, the sync time of each version's successor within its key."""
+    order = F.struct(F.col(CHANGE_ID), *[F.col(c) for c in rest])
+    # Per key and sync time: the last version there, by change id then payload.
+    at_sync = versions.groupBy(*key_cols, SYNCED_AT).agg(F.max(order).alias("_last"))
+    # The next distinct sync time of the key: within the day bucket by a window,
+    # else the first sync time of the key's next non-empty bucket.
+    bucket = F.floor(F.unix_micros(F.col(SYNCED_AT)) / F.lit(86_400_000_000)).alias("_b")
+    syncs = at_sync.select(*key_cols, SYNCED_AT, bucket)
+    within = Window.partitionBy(*key_cols, "_b").orderBy(SYNCED_AT)
+    syncs = syncs.withColumn("_next_in_bucket", F.lead(SYNCED_AT).over(within))
+    starts = syncs.groupBy(*key_cols, "_b").agg(F.min(SYNCED_AT).alias("_start"))
+    following = Window.partitionBy(*key_cols).orderBy("_b")
+    starts = starts.withColumn("_next_bucket_start", F.lead("_start").over(following)).drop("_start")
+    next_sync = syncs.join(starts, [*key_cols, "_b"], "inner").select(
+        *key_cols, SYNCED_AT, F.coalesce("_next_in_bucket", "_next_bucket_start").alias("_next_sync")
+    )
+    successor = at_sync.join(next_sync, [*key_cols, SYNCED_AT], "inner")
+    joined = versions.join(successor, [*key_cols, SYNCED_AT], "inner")
+    is_last_at_sync = order == F.col("_last")
+    return joined.withColumn(
+        "valid_to", F.when(is_last_at_sync, F.col("_next_sync")).otherwise(F.col(SYNCED_AT))
+    ).drop("_last", "_next_sync")
+
+
 def revived_deletes(log: DataFrame, keys: Keys, shown: Sequence[str] = ()) -> DataFrame:
     """Keys whose newest change is a delete but which still have a live version,
     so that ``latest_by_key`` shows them. One aggregation, one shuffle.

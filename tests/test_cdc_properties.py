@@ -21,7 +21,7 @@ rows = st.lists(
     st.tuples(
         st.sampled_from(["a", "b", "c"]),
         st.one_of(st.none(), st.sampled_from(["x", "y", "z"])),
-        st.integers(0, 3),
+        st.sampled_from([0, 1, 30, 31, 75]),
         st.one_of(st.none(), st.booleans()),
         st.sampled_from(["1", "2", "3"]),
     ),
@@ -86,15 +86,14 @@ def test_replica_in_two_batches_in_either_order(spark, log, split):
     assert {r.k: r.v for r in cdc.visible(cdc.winning_versions(df, "k")).collect()} == expected
 
 
+def hours(t):
+    return None if t is None else int((t.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds() // 3600)
+
+
 @SETTINGS
-@given(log=rows)
-def test_history(spark, log):
-    got = sorted(
-        (
-            (r.k, r.v, int((r.valid_from.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds() // 3600),
-             None if r.valid_to is None else int((r.valid_to.replace(tzinfo=dt.timezone.utc) - BASE).total_seconds() // 3600))
-            for r in cdc.scd2_history(to_df(spark, log), "k").collect()
-        ),
-        key=repr,
-    )
+@given(log=rows, method=st.sampled_from(["split", "window", "auto"]))
+def test_history(spark, log, method):
+    # With a threshold of two rows, "auto" routes some keys each way.
+    history = cdc.scd2_history(to_df(spark, log), "k", method, hot_rows=2)
+    got = sorted(((r.k, r.v, hours(r.valid_from), hours(r.valid_to)) for r in history.collect()), key=repr)
     assert got == brute_history(log)
