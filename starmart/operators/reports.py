@@ -216,17 +216,18 @@ STAR_DETAIL_COLUMNS = [
 BROADCAST_KEYS = 100_000
 
 
-def only_keys(dim: DataFrame, rows: DataFrame, key: str, limit: int = BROADCAST_KEYS) -> DataFrame:
+def only_keys(dim: DataFrame, rows: DataFrame, key: str, distinct_keys: int, limit: int = BROADCAST_KEYS) -> DataFrame:
     """``dim`` restricted to the keys ``rows`` carries, when there are at most
-    ``limit`` of them (checked first); otherwise ``dim`` unchanged.
+    ``limit`` of them (``distinct_keys``, counted by the caller); otherwise
+    ``dim`` unchanged.
 
     The keys travel as a broadcast semi-join, which Catalyst pushes below the
     dimension's own deduplication, so only those keys' versions are read
     through.
     """
-    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    if keys.limit(limit + 1).count() > limit:
+    if distinct_keys > limit:
         return dim
+    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
     return dim.join(F.broadcast(keys), key, "left_semi")
 
 
@@ -253,9 +254,14 @@ def star_detail(
     head = fact.join(
         p, F.col("order_id").eqNullSafe(F.col("_o")) & F.col("order_item_id").eqNullSafe(F.col("_i")), "left_semi"
     ).checkpoint(eager=True)
-    customers = only_keys(dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id")
-    sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id")
-    products = only_keys(dim_products.select("product_id", "product_category_name_english"), head, "product_id")
+    counts = head.agg(*[F.count_distinct(k).alias(k) for k in ("customer_id", "seller_id", "product_id")]).first()
+    customers = only_keys(
+        dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id", counts["customer_id"]
+    )
+    sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id", counts["seller_id"])
+    products = only_keys(
+        dim_products.select("product_id", "product_category_name_english"), head, "product_id", counts["product_id"]
+    )
     joined = (
         with_purchase_calendar(head, bounds, ("day_name", "month_name", "year"))
         .join(customers, "customer_id", "left")
