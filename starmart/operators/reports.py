@@ -316,8 +316,8 @@ def value_distribution(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Count and share of each value of categorical columns.
 
     ``inputs`` maps a column name to the DataFrame it is read from. Each input
-    is aggregated by value (map-side combined), and shares come from a window
-    over the few aggregated rows of a column, never over the input rows.
+    is aggregated by value (map-side combined); shares divide by the column's
+    total, a table of one row per column joined back as a broadcast.
     """
     parts = []
     for column, df in inputs.items():
@@ -329,8 +329,10 @@ def value_distribution(inputs: Mapping[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    total = F.sum("count").over(Window.partitionBy("column_name"))
-    return out.withColumn("share", F.col("count") / total)
+    totals = out.groupBy("column_name").agg(F.sum("count").alias("_total"))
+    return out.join(F.broadcast(totals), "column_name").select(
+        "column_name", "value", "count", (F.col("count") / F.col("_total")).alias("share")
+    )
 
 
 def review_response_times(current_reviews: DataFrame) -> DataFrame:
