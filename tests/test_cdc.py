@@ -14,6 +14,7 @@ from tests.staging_rows import SCHEMAS, sync
 
 
 def orders_log(spark, rows):
+    # Change rows made up for the test: key, status, sync day, delete flag, change id.
     return spark.createDataFrame(
         [(oid, "c", status, None, None, None, None, None, sync(n), deleted, cid) for oid, status, n, deleted, cid in rows],
         SCHEMAS["stg_orders"],
@@ -82,6 +83,7 @@ def test_history_intervals_never_overlap(spark):
 
 
 def test_history_closes_a_version_at_a_delete(spark):
+    # Three made-up versions of one customer: live, deleted, live again.
     log = spark.createDataFrame(
         [
             ("k", "u", "1", "a", "S", sync(1), False, "1"),

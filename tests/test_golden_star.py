@@ -15,6 +15,7 @@ from tests.staging_rows import money, sync, ts, write_staging
 
 
 def golden_rows():
+    # Six made-up orders with their items, payments, reviews and customers.
     o = []
     # order, customer, status, purchased, delivered, estimated, sync, deleted
     for oid, cust, status, bought, delivered, est, n, deleted in [

@@ -32,6 +32,7 @@ def test_text_to_declared_types(spark):
 
 
 def test_relationship_counts(spark):
+    # Made-up keys: a repeated parent, a NULL child key and an orphan.
     child = spark.createDataFrame([("a",), ("a",), ("b",), (None,), ("z",)], "k string")
     parent = spark.createDataFrame([("a",), ("a",), ("b",), ("c",)], "k string")
     rel = Relationship("child.k", child, "k", parent, "k")
@@ -42,6 +43,7 @@ def test_relationship_counts(spark):
 
 
 def test_payment_status(spark):
+    # Made-up orders, item amounts and payments covering every status.
     orders = spark.createDataFrame([("o1",), ("o2",), ("o3",), ("o4",)], "order_id string")
     items = spark.createDataFrame(
         [("o1", 10.0, 1.0), ("o2", 10.0, 0.0), ("o3", 5.0, 0.0), ("o5", 1.0, 0.0)],
@@ -64,6 +66,7 @@ def test_rating_bands(spark, score, band):
 
 
 def test_city_state_caption(spark):
+    # Made-up cities and states, NULLs included.
     df = spark.createDataFrame([("São Paulo", "SP"), (None, "AB"), (None, None), (" x ", None)], "c string, s string")
     assert [r[0] for r in df.select(city_state(F.col("c"), F.col("s"))).collect()] == ["São Paulo, SP", ", AB", ", ", " x , "]
 

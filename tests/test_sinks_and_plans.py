@@ -47,6 +47,7 @@ def test_star_build_writes_all_tables_and_reruns_identically(spark, scratch):
 
 
 def orders(spark, rows):
+    # Order change rows made up for the test.
     return spark.createDataFrame(
         [(oid, "c", "s", None, None, None, None, None, sync(n), False, f"{oid}{n}") for oid, n in rows],
         SCHEMAS["stg_orders"],
@@ -75,6 +76,7 @@ def test_incremental_load_never_appends_a_row_twice(spark, scratch):
 
 def test_incremental_load_starts_after_the_last_successful_mark(spark, scratch):
     ledger = Ledger(spark, f"{scratch}/ledger")
+    # A made-up ledger: one successful and one failed run.
     history = spark.createDataFrame(
         [("stg_orders", sync(1), sync(1), 10, "success"), ("stg_orders", sync(2), sync(2), 5, "failed")],
         SCHEMAS["pipeline_checkpoint"],
