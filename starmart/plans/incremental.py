@@ -3,10 +3,11 @@
 The ledger holds one row per load run and table: the high-water mark
 (``last_sync_timestamp``), run time, rows processed and ``success`` or
 ``failed``. A table's mark is its newest successful mark; failed runs are
-ignored. Data and ledger cannot commit together, so the data goes first, to
-a folder named after the starting mark: a retry after a stop before the
-ledger row replaces that folder instead of appending a second copy, and once
-the ledger row exists the next run starts after the new mark.
+ignored. Data and ledger cannot commit together, so the data goes first, as
+the version of the staging copy named after the starting mark: a retry after
+a stop before the ledger row publishes a newer attempt of that same version,
+which supersedes the first instead of adding a second copy, and once the
+ledger row exists the next run starts after the new mark.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import cdc
+from starmart.sinks.tables import TableStore
 from starmart.sources.staging import SYNCED_AT
 
 LEDGER_SCHEMA = (
@@ -88,8 +90,14 @@ class Ledger:
         ).write.mode("append").parquet(self.path)
 
 
-def extract_folder(staging_root: str, table: str, mark_us: int | None) -> str:
-    return f"{staging_root.rstrip('/')}/{table}/from={'all' if mark_us is None else mark_us}"
+def extract_version(mark_us: int | None) -> str:
+    """Version of a staging copy holding the changes after a mark."""
+    return "from-all" if mark_us is None else f"from-{mark_us:020d}"
+
+
+def read_staging_copy(spark: SparkSession, staging_root: str, table: str) -> DataFrame:
+    """Every extract appended to a table's staging copy, each once."""
+    return TableStore(spark, staging_root).read_since(table)
 
 
 def incremental_load(
@@ -105,6 +113,7 @@ def incremental_load(
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     ledger.ensure()
     marks = ledger.marks_us()
+    store = TableStore(spark, staging_root)
     report = []
     for table, log in logs.items():
         mark = marks.get(table)
@@ -112,11 +121,13 @@ def incremental_load(
         extract = cdc.changes_since(log, since)
         obs = Observation(f"extract_{table}")
         try:
-            (
-                extract.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(SYNCED_AT)).alias("mark"))
-                .write.mode("overwrite")
-                .parquet(extract_folder(staging_root, table, mark))
+            written = store.write(
+                table,
+                extract.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(F.unix_micros(SYNCED_AT)).alias("mark")),
+                version=extract_version(mark),
             )
+            if written.status != "success":
+                raise RuntimeError(written.error)
             got = obs.get
             rows = int(got.get("rows") or 0)
             new_mark = got.get("mark") if rows else mark

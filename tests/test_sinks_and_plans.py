@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.operators.star import Star
-from starmart.plans.incremental import Ledger, incremental_load
+from starmart.plans.incremental import Ledger, incremental_load, read_staging_copy
 from starmart.plans.star_build import build_star
 from starmart.sinks.tables import TableStore
 from starmart.sources.staging import Staging
@@ -28,11 +28,13 @@ def test_failed_write_keeps_the_previous_version(spark, scratch):
     assert store.read("t").count() == 7
 
 
-def test_rewriting_a_version_replaces_it(spark, scratch):
+def test_rewriting_a_version_supersedes_it(spark, scratch):
     store = TableStore(spark, scratch)
     store.write("t", spark.range(4), version="b000000000001")
-    store.write("t", spark.range(4), version="b000000000001")
-    assert store.read("t").count() == 4
+    store.write("t", spark.range(6), version="b000000000001")
+    assert store.versions("t") == ["b000000000001"]
+    assert store.read("t").count() == 6
+    assert store.read_since("t").count() == 6
 
 
 def test_star_build_writes_all_tables_and_reruns_identically(spark, scratch):
@@ -68,7 +70,7 @@ def test_incremental_load_never_appends_a_row_twice(spark, scratch):
     before = ledger.read().count()
     r3 = incremental_load(spark, {"stg_orders": grown}, ledger, f"{scratch}/staging", run)
     assert r3.first().rows_extracted == 1
-    staged = spark.read.parquet(f"{scratch}/staging/stg_orders")
+    staged = read_staging_copy(spark, f"{scratch}/staging", "stg_orders")
     assert staged.count() == 3
     assert staged.select("_change_id").distinct().count() == 3
     assert ledger.read().count() == before + 1
