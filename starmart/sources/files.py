@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -140,25 +141,33 @@ class LoadedTable:
     result: WriteResult
 
 
-def ingest_directory(spark: SparkSession, folder: str, store: TableStore, prefix: str = "") -> list[LoadedTable]:
+def ingest_directory(
+    spark: SparkSession, folder: str, store: TableStore, prefix: str = "", parallel: int = 4
+) -> list[LoadedTable]:
     """Load every CSV file of ``folder`` into its own all-text table in ``store``.
 
     Each load publishes a new version of the table, so loading the same folder
-    again replaces rather than doubles it. A folder with no CSV file is an error.
+    again replaces rather than doubles it. A file parsed with quoted line
+    breaks is a single task, so up to ``parallel`` files are loaded as
+    concurrent Spark jobs, each writing its own table. A folder with no CSV
+    file is an error.
     """
     files = list_csv_files(spark, folder)
     if not files:
         raise FileNotFoundError(f"no CSV files in {folder}")
     log = logging.getLogger(__name__)
-    loaded = []
-    for path in files:
+
+    def load(path: str) -> LoadedTable:
         name = table_name_for(path.rsplit("/", 1)[-1], prefix)
         df = csv_scan_raw(spark, path)
         result = store.write(name, df)
         if result.status != "success":
             raise RuntimeError(f"loading {path} failed: {result.error}")
-        loaded.append(LoadedTable(name, result.rows or 0, list(df.columns), result))
         log.info("loaded %s into %s: %d rows", path, name, result.rows or 0)
+        return LoadedTable(name, result.rows or 0, list(df.columns), result)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        loaded = list(pool.map(load, files))
     log.info("loaded %d files, %d rows in total", len(loaded), sum(t.rows for t in loaded))
     return loaded
 
