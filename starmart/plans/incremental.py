@@ -13,7 +13,10 @@ ledger row exists the next run starts after the new mark.
 from __future__ import annotations
 
 import datetime as dt
+import threading
+import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,20 +109,28 @@ def incremental_load(
     ledger: Ledger,
     staging_root: str,
     run_time: dt.datetime | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Extract each log's changes after its mark, write them to the staging
     copy, then append a ledger row. Returns per table the previous mark, rows
-    extracted and the new mark (the previous one when nothing was new)."""
+    extracted and the new mark (the previous one when nothing was new).
+
+    Up to ``parallel`` tables are extracted as concurrent Spark jobs; their
+    ledger rows are appended one at a time, since appends into one Parquet
+    folder must not commit concurrently.
+    """
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     ledger.ensure()
     marks = ledger.marks_us()
     store = TableStore(spark, staging_root)
-    report = []
-    for table, log in logs.items():
+    ledger_lock = threading.Lock()
+
+    def load(item: tuple[str, DataFrame]) -> tuple:
+        table, log = item
         mark = marks.get(table)
         since = None if mark is None else F.timestamp_micros(F.lit(mark))
         extract = cdc.changes_since(log, since)
-        obs = Observation(f"extract_{table}")
+        obs = Observation(f"extract_{table}_{uuid.uuid4().hex[:8]}")
         try:
             written = store.write(
                 table,
@@ -131,11 +142,16 @@ def incremental_load(
             got = obs.get
             rows = int(got.get("rows") or 0)
             new_mark = got.get("mark") if rows else mark
-            ledger.record(table, new_mark, run_time, rows, SUCCESS)
-            report.append((table, mark, rows, new_mark))
+            with ledger_lock:
+                ledger.record(table, new_mark, run_time, rows, SUCCESS)
+            return (table, mark, rows, new_mark)
         except Exception:  # a failed table is recorded and the others still load
-            ledger.record(table, mark, run_time, 0, FAILED)
-            report.append((table, mark, 0, mark))
+            with ledger_lock:
+                ledger.record(table, mark, run_time, 0, FAILED)
+            return (table, mark, 0, mark)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        report = list(pool.map(load, logs.items()))
     out = spark.createDataFrame(report, REPORT_SCHEMA)
     return out.select(
         "table_name",
