@@ -179,7 +179,16 @@ def most_reviewed_products(spark: SparkSession, folder: str) -> DataFrame:
 def star_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Ten fact rows joined to all four dimensions."""
     s = _star(spark, folder)
-    return reports.star_detail(s.fact_orders, s.dim_customers, s.dim_sellers, s.dim_products, s.spine_bounds, n=10)
+    return reports.star_detail(
+        s.fact_orders,
+        s.dim_customers,
+        s.dim_sellers,
+        s.dim_products,
+        s.spine_bounds,
+        n=10,
+        current_products=s.current_products,
+        live_translation=s.live_translation,
+    )
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:

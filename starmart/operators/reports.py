@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starmart.functions.money import round_money, round_money_mean, round_scaled_mean
-from starmart.operators.star import DELAYED, ON_TIME, PENDING, with_purchase_calendar
+from starmart.operators.star import DELAYED, ON_TIME, PENDING, translate_categories, with_purchase_calendar
 from starmart.session import checkpoint_root
 
 SCORE_DECIMAL = "decimal(20,10)"
@@ -238,6 +238,8 @@ def star_detail(
     dim_products: DataFrame,
     bounds: DataFrame,
     n: int = 10,
+    current_products: DataFrame | None = None,
+    live_translation: DataFrame | None = None,
 ) -> DataFrame:
     """The first ``n`` fact rows joined to all four dimensions, in a total order.
 
@@ -246,6 +248,9 @@ def star_detail(
     ``n`` rows, broadcast) cut the fact down to a head that is checkpointed;
     each dimension is then restricted to the head's keys before the joins,
     whose other columns only break ties among the few rows that remain.
+    Given ``current_products`` and ``live_translation``, the product lookup
+    is rebuilt from the products restricted first, so the restriction
+    reaches the product log's scan rather than stopping at the category join.
     """
     pair_order = [F.asc_nulls_last("order_id"), F.asc_nulls_last("order_item_id")]
     first_pairs = fact.select("order_id", "order_item_id").orderBy(*pair_order).limit(n)
@@ -259,9 +264,13 @@ def star_detail(
         dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id", counts["customer_id"]
     )
     sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id", counts["seller_id"])
-    products = only_keys(
-        dim_products.select("product_id", "product_category_name_english"), head, "product_id", counts["product_id"]
-    )
+    if current_products is not None and live_translation is not None:
+        few = only_keys(current_products, head, "product_id", counts["product_id"])
+        products = translate_categories(few, live_translation).select("product_id", "product_category_name_english")
+    else:
+        products = only_keys(
+            dim_products.select("product_id", "product_category_name_english"), head, "product_id", counts["product_id"]
+        )
     joined = (
         with_purchase_calendar(head, bounds, ("day_name", "month_name", "year"))
         .join(customers, "customer_id", "left")
