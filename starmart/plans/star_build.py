@@ -7,6 +7,8 @@ never a missing one. A failed write is reported and the others continue.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from starmart.operators.star import Star
@@ -17,19 +19,23 @@ from starmart.sinks.tables import TableStore, WriteResult, write_report
 SHARED = ("current_geolocation", "fact_order_versions")
 
 
-def build_star(star: Star, store: TableStore, share: bool = True) -> DataFrame:
+def build_star(star: Star, store: TableStore, share: bool = True, parallel: int = 4) -> DataFrame:
     """Write ``dim_customers``, ``dim_sellers``, ``dim_products``, ``dim_date``
     and then ``fact_orders``; return one report row per table.
 
     With ``share``, the geolocation and orders deduplications (each read by
     two tables) are checkpointed once to the shared checkpoint folder first.
+    The four dimensions are independent and are written as up to
+    ``parallel`` concurrent jobs; the fact starts only after all of them.
     """
     if share:
         checkpoint_root(store.spark)
         star.share(*SHARED)
-    results: list[WriteResult] = []
-    for name, df in star.tables().items():
-        results.append(store.write(name, df))
+    tables = star.tables()
+    fact = tables.pop("fact_orders")
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results: list[WriteResult] = list(pool.map(lambda item: store.write(*item), tables.items()))
+    results.append(store.write("fact_orders", fact))
     return write_report(store.spark, results)
 
 
