@@ -578,7 +578,10 @@ def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The change log as a stream, whether it is one file or a folder of part files."""
     schema = Staging(spark, folder).table(table).schema
+    if files.is_folder(spark, f"{folder}/{table}.parquet"):
+        return streams.change_stream(spark, f"{folder}/{table}.parquet", schema, file_pattern="*.parquet")
     return streams.change_stream(spark, folder, schema, file_pattern=f"{table}.parquet")
 
 

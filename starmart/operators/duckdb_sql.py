@@ -51,10 +51,9 @@ def _cents_mean(total: str, count: str) -> str:
 
 
 def _score_mean(column: str) -> str:
-    """Mean of a double score, exact at 10 places, rounded half away from zero to 2 places."""
-    total = f"CAST(sum(CAST({column} AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)"
-    n = f"CAST(count({column}) * 100000000 AS HUGEINT)"
-    return f"CASE WHEN count({column}) > 0 THEN CAST(sign({total}) * ((2 * abs({total}) + {n}) // (2 * {n})) AS DOUBLE) / 100 END"
+    """Mean of mean scores, exact in parts of 1/720720, rounded half away from zero to 2 places."""
+    total = f"CAST(sum(CAST(round({column} * 720720) AS HUGEINT)) AS HUGEINT)"
+    return f"CAST((({total} * 200 + count({column}) * 720720) // NULLIF(count({column}) * 1441440, 0)) AS DOUBLE) / 100"
 
 
 def _money(expr: str) -> str:

@@ -16,7 +16,6 @@ import re
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,20 +117,23 @@ def sliced_measures(
     measures: Sequence[str],
     by: Sequence[str] = (),
     where: Column | None = None,
+    customers_where: Column | None = None,
     dim_customers: DataFrame | None = None,
     dim_sellers: DataFrame | None = None,
     dim_products: DataFrame | None = None,
     bounds: DataFrame | None = None,
 ) -> DataFrame:
-    """Any measures grouped by ``by`` and filtered by ``where``.
+    """Any measures grouped by ``by`` and filtered by ``where`` and ``customers_where``.
 
     Only the dimensions a grouping or filter column needs are joined. Product
     attributes come from distinct (product, attribute) pairs, so a product
-    repeated in the dimension is counted once per attribute value. A filter
-    on customer attributes also restricts ``total_customers``; a filter on
-    anything else leaves that measure to the customer grouping alone.
+    repeated in the dimension is counted once per attribute value.
+
+    ``customers_where`` may name customer attributes only. It restricts the
+    fact rows and the people that ``total_customers`` counts, buyers or not;
+    ``where`` restricts the fact rows alone.
     """
-    used = _referenced(by, where)
+    used = _referenced(by, where) | _referenced((), customers_where)
     f = fact
     if used & set(CALENDAR_ATTRIBUTES):
         f = with_purchase_calendar(f, bounds, tuple(a for a in CALENDAR_ATTRIBUTES if a in used))
@@ -142,12 +144,13 @@ def sliced_measures(
     product_cols = [a for a in PRODUCT_ATTRIBUTES if a in used]
     if product_cols:
         f = f.join(dim_products.select("product_id", *product_cols).distinct(), "product_id", "left")
-    if where is not None:
-        f = f.where(where)
+    for condition in (where, customers_where):
+        if condition is not None:
+            f = f.where(condition)
     fact_names = [m for m in measures if m in FACT_MEASURES]
     result = f.groupBy(*by).agg(*fact_measures(fact_names)) if fact_names else None
     if "total_customers" in measures:
-        people = _customer_counts(dim_customers, by, where)
+        people = _customer_counts(dim_customers, by, customers_where)
         if result is None:
             result = people
         elif by:
@@ -170,14 +173,7 @@ def _customer_counts(dim_customers: DataFrame, by: Sequence[str], where: Column
     groups = [c for c in by if c in CUSTOMER_ATTRIBUTES]
     if len(groups) != len(by):
         raise ValueError("total_customers can only be sliced by customer attributes")
-    d = dim_customers
-    if where is not None:
-        try:
-            # A filter that resolves against the customer dimension alone also
-            # restricts the people counted; one naming fact columns does not.
-            d = d.where(where)
-        except AnalysisException:
-            d = dim_customers
+    d = dim_customers if where is None else dim_customers.where(where)
     return d.groupBy(*groups).agg(F.count_distinct("customer_unique_id").alias("total_customers"))
 
 

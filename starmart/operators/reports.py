@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starmart.functions.money import round_money, round_money_mean, round_scaled_mean
+from starmart.functions.money import round_money, round_money_mean, round_scaled_mean, round_score_mean, score_parts
 from starmart.operators.star import DELAYED, ON_TIME, PENDING, translate_categories, with_purchase_calendar
 from starmart.session import checkpoint_root
 
-SCORE_DECIMAL = "decimal(20,10)"
-
 
 def monthly_revenue(fact: DataFrame, bounds: DataFrame) -> DataFrame:
     """Orders, items, revenue, mean payment per item row and profit per purchase
@@ -146,7 +144,7 @@ def revenue_by_location(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_payment_value").alias("_revenue"),
         F.count("total_payment_value").alias("_paid_rows"),
-        F.sum(F.col("avg_review_score").cast(SCORE_DECIMAL)).alias("_score"),
+        F.sum(score_parts(F.col("avg_review_score"))).alias("_score"),
         F.count("avg_review_score").alias("_scored_rows"),
     )
     return agg.select(
@@ -155,7 +153,7 @@ def revenue_by_location(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
         "orders",
         round_money(F.col("_revenue")).alias("revenue"),
         round_money_mean(F.col("_revenue"), F.col("_paid_rows")).alias("avg_order_value"),
-        round_scaled_mean(F.col("_score"), F.col("_scored_rows")).alias("avg_rating"),
+        round_score_mean(F.col("_score"), F.col("_scored_rows")).alias("avg_rating"),
     ).orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("customer_state"), F.asc_nulls_last("customer_city"))
 
 
@@ -167,7 +165,7 @@ def most_reviewed_products(fact: DataFrame, dim_products: DataFrame, k: int = 10
     agg = f.groupBy("product_id", "product_category_name_english").agg(
         F.count_distinct("order_id").alias("times_purchased"),
         F.sum("total_reviews").alias("total_reviews"),
-        F.sum(F.col("avg_review_score").cast(SCORE_DECIMAL)).alias("_score"),
+        F.sum(score_parts(F.col("avg_review_score"))).alias("_score"),
         F.count("avg_review_score").alias("_scored_rows"),
         F.sum("total_payment_value").alias("_revenue"),
         F.count("total_payment_value").alias("_paid_rows"),
@@ -178,7 +176,7 @@ def most_reviewed_products(fact: DataFrame, dim_products: DataFrame, k: int = 10
             "product_category_name_english",
             "times_purchased",
             "total_reviews",
-            round_scaled_mean(F.col("_score"), F.col("_scored_rows")).alias("avg_rating"),
+            round_score_mean(F.col("_score"), F.col("_scored_rows")).alias("avg_rating"),
             round_money(F.col("_revenue")).alias("total_revenue"),
             round_money_mean(F.col("_revenue"), F.col("_paid_rows")).alias("avg_price"),
         )

@@ -7,6 +7,7 @@ never a missing one. A failed write is reported and the others continue.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,8 @@ from starmart.operators.star import Star
 from starmart.session import checkpoint_root
 from starmart.sinks.tables import TableStore, WriteResult, write_report
 
+log = logging.getLogger(__name__)
+
 # Deduplicated logs that more than one star table reads.
 SHARED = ("current_geolocation", "fact_order_versions")
 
@@ -30,7 +33,11 @@ def build_star(star: Star, store: TableStore, share: bool = True, parallel: int
     """
     if share:
         checkpoint_root(store.spark)
-        star.share(*SHARED)
+        for name in SHARED:
+            try:
+                star.share(name)
+            except Exception as error:  # the tables that need it will fail on their own and be reported
+                log.warning("%s could not be shared: %s", name, error)
     tables = star.tables()
     fact = tables.pop("fact_orders")
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

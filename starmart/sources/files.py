@@ -30,33 +30,25 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def detect_line_separator(spark: SparkSession, paths: str | Sequence[str]) -> str:
-    """The record separator of an export, ``\r\n`` or ``\n``, from its first line.
+def file_formats(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """How each file is written: path, is_utf8, ends_cr and header (its first line).
 
-    Only the first line is read (a limit of one row stops the scan early).
+    Every line is read undecoded in parallel. ``is_utf8`` holds if all bytes of
+    the file form valid UTF-8, ``ends_cr`` if its first line ends with CR LF.
     """
-    first = spark.read.option("lineSep", "\n").text(_paths(paths)).limit(1).collect()
-    return "\r\n" if first and first[0][0].endswith("\r") else "\n"
+    lines = spark.read.option("lineSep", "\n").text(_paths(paths))
+    # The lines of a file's first block are numbered in order within their task.
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    lines = lines.select("value", F.col("_metadata.file_path").alias("path"), place.alias("place"))
+    first = F.min_by("value", "place")
+    return lines.groupBy("path").agg(
+        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.coalesce(F.endswith(first, F.lit("\r")), F.lit(False)).alias("ends_cr"),
+        first.alias("header"),
+    )
 
 
-def csv_scan_raw(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    encoding: str = UTF8,
-    multi_line: bool = True,
-    line_sep: str | None = None,
-) -> DataFrame:
-    """Header CSV files as rows of strings, one column per header name.
-
-    An empty unquoted cell is NULL; a quoted empty cell is empty text. Values
-    are not trimmed, re-cased or converted. The record separator is given
-    explicitly (detected from the first line when ``line_sep`` is None):
-    that is what keeps CR/LF inside quoted values exactly as written, since
-    the parser would otherwise normalise line endings within quotes. The NUL
-    character stands in as the parser's NULL marker so that only an unquoted
-    empty cell reads as NULL while a quoted ``""`` stays empty text.
-    """
-    line_sep = line_sep or detect_line_separator(spark, paths)
+def _scan(spark: SparkSession, paths: list[str], encoding: str, line_sep: str, multi_line: bool) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("lineSep", line_sep)
@@ -69,39 +61,46 @@ def csv_scan_raw(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        .csv(_paths(paths))
+        .csv(paths)
     )
 
 
-def file_encodings(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Per file: whether every byte forms valid UTF-8 (``is_utf8``).
+def csv_scan_raw(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    encoding: str | None = UTF8,
+    multi_line: bool = True,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """Header CSV files as rows of strings, one column per header name.
 
-    Lines are read undecoded by the text source, checked with
-    ``is_valid_utf8`` in parallel, and reduced per file with ``bool_and``.
+    An empty unquoted cell is NULL; a quoted empty cell is empty text. Values
+    are not trimmed, re-cased or converted. Files that are written alike (line
+    ends, header line and, with ``encoding`` None, encoding) are scanned
+    together and the scans are matched by column name; a column that some files
+    lack is NULL there. Each scan gets its record separator explicitly: that is
+    what keeps CR/LF inside quoted values exactly as written, since the parser
+    would otherwise normalise line endings within quotes. The NUL character
+    stands in as the parser's NULL marker so that only an unquoted empty cell
+    reads as NULL while a quoted ``""`` stays empty text.
     """
-    lines = spark.read.format("text").load(_paths(paths))
-    return lines.groupBy(F.col("_metadata.file_path").alias("path")).agg(
-        F.bool_and(F.is_valid_utf8("value")).alias("is_utf8")
-    )
+    alike: dict[tuple[str, str, str], list[str]] = {}
+    for f in file_formats(spark, paths).orderBy("path").collect():
+        own = encoding or (UTF8 if f["is_utf8"] else LATIN1)
+        separator = line_sep or ("\r\n" if f["ends_cr"] else "\n")
+        alike.setdefault((own, separator, (f["header"] or "").rstrip("\r")), []).append(f["path"])
+    if not alike:  # no line at all: leave it to the reader to say what is missing
+        return _scan(spark, _paths(paths), encoding or UTF8, line_sep or "\n", multi_line)
+    out = None
+    for (own, separator, _), files in alike.items():
+        part = _scan(spark, files, own, separator, multi_line)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def csv_encoding_fallback(spark: SparkSession, paths: str | Sequence[str], multi_line: bool = True) -> DataFrame:
-    """Header CSV files that are each either UTF-8 or Latin-1, decided per whole file.
-
-    The per-file verdicts (one short row per file, like a file listing) are
-    brought to the driver to split the files into two CSV scans, whose rows
-    are then unioned by column name.
-    """
-    verdicts = file_encodings(spark, paths).collect()
-    utf8 = [r["path"] for r in verdicts if r["is_utf8"]]
-    latin1 = [r["path"] for r in verdicts if not r["is_utf8"]]
-    parts = [csv_scan_raw(spark, files, enc, multi_line) for files, enc in ((utf8, UTF8), (latin1, LATIN1)) if files]
-    if not parts:
-        raise FileNotFoundError("no CSV files to read")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    """Header CSV files that are each either UTF-8 or Latin-1, decided per whole file."""
+    return csv_scan_raw(spark, paths, None, multi_line)
 
 
 def with_provenance(df: DataFrame, batch_id: str) -> DataFrame:
@@ -119,6 +118,13 @@ def table_name_for(file_name: str, prefix: str = "") -> str:
     return f"{stem}_table"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``.csv`` files directly inside ``folder`` (any file system)."""
     jvm = spark.sparkContext._jvm

@@ -87,6 +87,8 @@ def publish_updates(totals: DataFrame, store: TableStore, name: str, checkpoint:
         .trigger(availableNow=True)
         .start()
     )
+    if not store.versions(name):  # nothing has arrived yet
+        publish(totals.sparkSession.createDataFrame([], totals.schema), 0)
 
 
 def read_updates(store: TableStore, name: str, keys: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def test_filter_on_a_customer_attribute_restricts_people(spark, star):
         star.fact_orders,
         ["total_orders", "total_customers"],
         by=("customer_state",),
-        where=F.col("customer_state") == state,
+        customers_where=F.col("customer_state") == state,
         dim_customers=star.dim_customers,
     ).collect()
     assert [r.customer_state for r in got] == [state]
@@ -49,6 +49,20 @@ def test_filter_on_a_customer_attribute_restricts_people(spark, star):
     assert got[0].total_customers == people
 
 
+def test_customer_and_fact_filters_act_apart(spark, star):
+    state = star.dim_customers.where("customer_state IS NOT NULL").first().customer_state
+    people = star.dim_customers.where(F.col("customer_state") == state).select("customer_unique_id").distinct().count()
+    got = measures.sliced_measures(
+        star.fact_orders,
+        ["total_orders", "delivered_orders", "total_customers"],
+        where=F.col("is_delivered") == 1,
+        customers_where=F.col("customer_state") == state,
+        dim_customers=star.dim_customers,
+    ).first()
+    assert got.total_customers == people
+    assert got.total_orders == got.delivered_orders
+
+
 def test_filter_on_fact_columns_leaves_people_alone(spark, star):
     got = {
         r.customer_state: r

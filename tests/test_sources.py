@@ -40,7 +40,7 @@ def test_encoding_is_decided_per_file(spark, scratch):
     write_bytes(f"{scratch}/in/utf8.csv", "city\nSão Paulo\n".encode("utf-8"))
     got = sorted(r.city for r in files.csv_encoding_fallback(spark, f"{scratch}/in").collect())
     assert got == ["São Paulo", "São Paulo"]
-    verdicts = {os.path.basename(r.path): r.is_utf8 for r in files.file_encodings(spark, f"{scratch}/in").collect()}
+    verdicts = {os.path.basename(r.path): r.is_utf8 for r in files.file_formats(spark, f"{scratch}/in").collect()}
     assert verdicts == {"latin.csv": False, "utf8.csv": True}
 
 
