@@ -672,7 +672,7 @@ SELECT year, month, payment_type, payments, amount,
 FROM (
   SELECT CAST(year(o.order_purchase_timestamp) AS INTEGER) AS year, CAST(month(o.order_purchase_timestamp) AS INTEGER) AS month,
     p.payment_type, count(*) AS payments, CAST(sum(p.payment_value) AS DECIMAL(28,2)) AS amount
-  FROM live_payments p JOIN current_orders o ON p.order_id = o.order_id
+  FROM live_payments p LEFT JOIN current_orders o ON p.order_id = o.order_id
   GROUP BY 1, 2, 3)
 """)
 

@@ -359,7 +359,7 @@ def payment_mix_by_month(live_payments: DataFrame, current_orders: DataFrame) ->
     """Per purchase month and payment type: payment rows, amount paid and the
     type's share of the month's amount. Payments are summed per order and type
     before meeting the orders, and shares come from a window over the few
-    aggregated rows of each month."""
+    aggregated rows of each month. Payments whose order is unknown form a NULL month."""
     per_order = live_payments.groupBy("order_id", "payment_type").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("payment_value").alias("_paid")
     )
@@ -369,7 +369,7 @@ def payment_mix_by_month(live_payments: DataFrame, current_orders: DataFrame) ->
         F.month("order_purchase_timestamp").alias("month"),
     )
     monthly = (
-        per_order.join(months, "order_id", "inner")
+        per_order.join(months, "order_id", "left")
         .groupBy("year", "month", "payment_type")
         .agg(F.sum("_rows").alias("payments"), F.sum("_paid").cast("decimal(28,2)").alias("amount"))
     )
