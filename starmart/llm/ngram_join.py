@@ -238,7 +238,8 @@ def join_near_duplicates(documents: DataFrame, shingle_words: int = 3, percent:
 
     points = some.select("doc_id", "keys").mapInArrow(_explode_keys, "doc_id long, key long")
     met = points.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
-    ties = points.join(met, "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    # This join and the one with the texts are merged at every size: neither side has a bound.
+    ties = points.join(met.hint("merge"), "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     worlds = connected_components(ties).join(equal, F.col("id") == F.col("a"), "left_anti")
 
     members = stored(worlds.join(some.select("doc_id", "n_shingles"), F.col("id") == F.col("doc_id")).select("doc_id", "component", "n_shingles"), "worlds")
@@ -247,7 +248,7 @@ def join_near_duplicates(documents: DataFrame, shingle_words: int = 3, percent:
     dealt = members.join(sizes, "component").select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     world = ["component", "i", "j"]
-    rows = documents.join(dealt, "doc_id").select(*world, "doc_id", "text").repartition(*world).sortWithinPartitions(*world)
+    rows = documents.join(dealt.hint("merge"), "doc_id").select(*world, "doc_id", "text").repartition(*world).sortWithinPartitions(*world)
     links = rows.mapInArrow(_compare_worlds(shingle_words, like), "a long, b long")
 
     found = connected_components(links.union(equal))
