@@ -367,8 +367,8 @@ def delivery_by_state_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staging_relationships(s: Star) -> list[Relationship]:
-    o, c, p, se = s.current_orders, s.current_customers, s.current_products, s.current_sellers
-    g, t, i, pay, r = s.current_geolocation, s.live_translation, s.live_items, s.live_payments, s.current_reviews
+    o, c, p, se = s.fact_order_versions, s.current_customers, s.current_products, s.current_sellers
+    g, t, i, pay, r = s.current_geolocation, s.live_translation, s.live_items, s.live_payments, s.scored_reviews
     return [
         Relationship("orders.customer_id", o, "customer_id", c, "customer_id"),
         Relationship("items.order_id", i, "order_id", o, "order_id"),
@@ -411,7 +411,7 @@ def relationship_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 def staging_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the business rules in the cleaned staging tables."""
     s = _star(spark, folder)
-    i, p, r, o = s.live_items, s.live_payments, s.current_reviews, s.current_orders
+    i, p, r, o = s.live_items, s.live_payments, s.scored_reviews, s.fact_order_versions
     return quality.rule_violations(
         [
             Rule("item_price_negative", "items", i, F.col("price") < 0),
@@ -635,3 +635,15 @@ def payment_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Payment rows, amount and share per purchase month and payment type."""
     s = _star(spark, folder)
     return reports.payment_mix_by_month(s.live_payments, s.current_orders)
+
+
+def seller_activity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months in which a seller who sold before sells nothing."""
+    s = _star(spark, folder)
+    return reports.seller_activity_gaps(s.live_items, s.fact_order_versions)
+
+
+def freight_share_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight as a share of item amounts per English category and purchase month."""
+    s = _star(spark, folder)
+    return reports.freight_share_by_category_month(s.fact_orders, s.dim_products)

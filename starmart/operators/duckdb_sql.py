@@ -676,6 +676,29 @@ FROM (
   GROUP BY 1, 2, 3)
 """)
 
+SELLER_ACTIVITY_GAPS = _with("""
+SELECT seller_id, month AS last_active_month, item_rows,
+  CAST(datediff('month', month, coalesce(following, last_month + INTERVAL 1 MONTH)) - 1 AS INTEGER) AS gap_months,
+  following AS next_active_month
+FROM (
+  SELECT *, lead(month) OVER (PARTITION BY seller_id ORDER BY month) AS following, max(month) OVER () AS last_month
+  FROM (
+    SELECT i.seller_id, CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS month, count(*) AS item_rows
+    FROM live_items i JOIN current_orders o ON i.order_id = o.order_id
+    WHERE o.order_purchase_timestamp IS NOT NULL
+    GROUP BY 1, 2))
+WHERE datediff('month', month, coalesce(following, last_month + INTERVAL 1 MONTH)) > 1
+""")
+
+FREIGHT_SHARE_BY_CATEGORY_MONTH = _with("""
+SELECT c.product_category_name_english, CAST(f.order_purchase_date_id // 10000 AS INTEGER) AS year,
+  CAST(f.order_purchase_date_id // 100 % 100 AS INTEGER) AS month, count(*) AS total_order_items,
+  CAST(sum(f.item_freight_value) AS DECIMAL(28,2)) AS freight_cost, CAST(sum(f.total_item_amount) AS DECIMAL(28,2)) AS total_cost,
+  CAST(sum(f.item_freight_value) AS DOUBLE) / nullif(CAST(sum(f.total_item_amount) AS DOUBLE), 0) AS freight_share
+FROM fact f LEFT JOIN (SELECT DISTINCT product_id, product_category_name_english FROM dim_products) c ON f.product_id = c.product_id
+GROUP BY 1, 2, 3
+""")
+
 # Query name -> statement, for every job whose result the statements state.
 BY_QUERY = {
     name.lower(): value

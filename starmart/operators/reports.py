@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from starmart.functions.money import round_money, round_money_mean, round_scaled_mean, round_score_mean, score_parts
+from starmart.functions.money import (
+    MONEY_SUM,
+    round_money,
+    round_money_mean,
+    round_scaled_mean,
+    round_score_mean,
+    safe_ratio,
+    score_parts,
+)
 from starmart.operators.star import DELAYED, ON_TIME, PENDING, translate_categories, with_purchase_calendar
 from starmart.session import checkpoint_root
 
@@ -375,3 +383,57 @@ def payment_mix_by_month(live_payments: DataFrame, current_orders: DataFrame) ->
     )
     month_total = F.sum("amount").over(Window.partitionBy("year", "month"))
     return monthly.withColumn("amount_share", F.try_divide(F.col("amount").cast("double"), month_total.cast("double")))
+
+
+def seller_activity_gaps(live_items: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Per seller, each run of months without an item that follows a month with some.
+
+    The latest month in which anyone sold ends the period: a gap that lasts through
+    it has no ``next_active_month``. Items are counted per order before they meet
+    the orders, so the window sees one row per seller and month. Items of unknown
+    orders, or of orders without a purchase time, have no month and do not count.
+    """
+    per_order = live_items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("_rows"))
+    months = current_orders.select("order_id", F.to_date(F.trunc("order_purchase_timestamp", "month")).alias("month"))
+    active = (
+        per_order.join(months.where("month is not null"), "order_id")
+        .groupBy("seller_id", "month")
+        .agg(F.sum("_rows").alias("item_rows"))
+    )
+    last = active.agg(F.max("month").alias("_last"))
+    following = F.lead("month").over(Window.partitionBy("seller_id").orderBy("month"))
+    runs = active.withColumn("next_active_month", following).join(F.broadcast(last))  # one row
+    end = F.coalesce("next_active_month", F.add_months("_last", 1))
+    gap = F.months_between(end, "month").cast("int") - 1
+    return runs.withColumn("gap_months", gap).where("gap_months > 0").select(
+        "seller_id", F.col("month").alias("last_active_month"), "item_rows", "gap_months", "next_active_month"
+    )
+
+
+def freight_share_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per English category and purchase month: item rows, freight, item amounts
+    (price plus freight) and the freight's share of them.
+
+    A product counts once in each of its distinct categories; items of unknown or
+    uncategorised products form a NULL category, those of unknown orders a NULL
+    month. The fact is summed per product and month before it meets the products.
+    """
+    day = F.col("order_purchase_date_id")
+    per_product = fact.groupBy(
+        "product_id", F.floor(day / 10_000).cast("int").alias("year"), (F.floor(day / 100) % 100).cast("int").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("item_freight_value").alias("_freight"),
+        F.sum("total_item_amount").alias("_amount"),
+    )
+    categories = products.select("product_id", "product_category_name_english").distinct()
+    return (
+        per_product.join(categories, "product_id", "left")
+        .groupBy("product_category_name_english", "year", "month")
+        .agg(
+            F.sum("_rows").alias("total_order_items"),
+            F.sum("_freight").cast(MONEY_SUM).alias("freight_cost"),
+            F.sum("_amount").cast(MONEY_SUM).alias("total_cost"),
+        )
+        .withColumn("freight_share", safe_ratio(F.col("freight_cost"), F.col("total_cost")))
+    )

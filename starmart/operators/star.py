@@ -384,9 +384,15 @@ class Star:
     def payments_by_order(self) -> DataFrame:
         return payments_by_order(self.live_payments)
 
+    @cached_property
+    def scored_reviews(self) -> DataFrame:
+        """Current reviews without their texts, which are never read from the log."""
+        reviews = self.staging.stg_reviews.select("review_id", "order_id", "review_score", *cdc.CHANGE_COLUMNS)
+        return cdc.latest_by_key(reviews, "review_id")
+
     @cached_property
     def reviews_by_order(self) -> DataFrame:
-        return reviews_by_order(self.current_reviews)
+        return reviews_by_order(self.scored_reviews)
 
     # star
     @cached_property
@@ -409,12 +415,11 @@ class Star:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        reviews = self.staging.stg_reviews.select("review_id", "order_id", "review_score", *cdc.CHANGE_COLUMNS)
         return fact_orders(
             self.live_items,
             order_delivery_metrics(self.fact_order_versions),
             self.payments_by_order,
-            reviews_by_order(cdc.latest_by_key(reviews, "review_id")),
+            self.reviews_by_order,
         )
 
     @cached_property
