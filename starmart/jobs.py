@@ -180,7 +180,7 @@ def star_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Ten fact rows joined to all four dimensions."""
     s = _star(spark, folder)
     return reports.star_detail(
-        s.fact_orders,
+        s.fact_of_first_items(10),
         s.dim_customers,
         s.dim_sellers,
         s.dim_products,

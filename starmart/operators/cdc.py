@@ -101,12 +101,7 @@ def snapshot_as_of(log: DataFrame, keys: Keys, as_of: Column) -> DataFrame:
     return visible(winning_versions(log.where(F.col(SYNCED_AT) <= as_of), keys))
 
 
-# Versions of one key above which the history routes that key through the
-# split path rather than a single window task.
-HOT_KEY_ROWS = 1_000_000
-
-
-def scd2_history(log: DataFrame, keys: Keys, method: str = "auto", hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def scd2_history(log: DataFrame, keys: Keys, method: str = "window") -> DataFrame:
     """Type 2 history: each non-delete version with ``valid_from``, exclusive
     ``valid_to`` (the next version's sync time, delete or not) and ``is_current``.
 
@@ -119,18 +114,9 @@ def scd2_history(log: DataFrame, keys: Keys, method: str = "auto", hot_rows: int
     time when another version shares it (an aggregation per key and sync
     time), and otherwise the key's next sync time, found within day buckets
     and, at a bucket's end, from a per-key table of bucket starts bounded by
-    days rather than rows; it costs several shuffles. ``method="auto"`` counts
-    rows per key first (combined map-side) and sends only keys with more than
-    ``hot_rows`` rows down the split path; at most rows / ``hot_rows`` keys
-    qualify, and they travel as a broadcast.
+    days rather than rows; it costs several shuffles. Choose it for keys with millions of versions.
     """
     key_cols = _keys(keys)
-    if method == "auto":
-        hot = log.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_rows).select(*key_cols)
-        hot = F.broadcast(hot)
-        cold_part = scd2_history(log.join(hot, key_cols, "left_anti"), key_cols, "window")
-        hot_part = scd2_history(log.join(hot, key_cols, "left_semi"), key_cols, "split")
-        return cold_part.unionByName(hot_part)
     rest = [c for c in log.columns if c not in key_cols and c not in (SYNCED_AT, CHANGE_ID)]
     if method == "window":
         by_key = log.repartition(*key_cols).dropDuplicates()

@@ -22,26 +22,26 @@ def location_clusters(points: DataFrame, k: int = 8, seed: int = 7, max_iter: in
     Identical coordinates are collapsed into one weighted point first, which
     keeps training small whatever the number of customers. Iterates until no
     center moves by more than 1e-9 degrees, so every point is nearest its own
-    center and each center is the mean of its points. Output: ``cluster_id``, ``center_lat``,
+    center and each center is the mean of its points; raises if no start gets there. Output: ``cluster_id``, ``center_lat``,
     ``center_lng`` and ``customers`` (points per cluster).
     """
     weighted = points.groupBy("lat", "lng").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     features = VectorAssembler(inputCols=["lat", "lng"], outputCol="features").transform(weighted)
     distinct_points = weighted.count()
     k_eff = max(1, min(k, distinct_points))
-    best = None
-    for attempt in range(5):
+    attempts = 5
+    for attempt in range(attempts):
         model = KMeans(
             k=k_eff, seed=seed + attempt, maxIter=max_iter, tol=1e-9, weightCol="weight", featuresCol="features"
         ).fit(features)
         assigned = model.transform(features)
         sizes = assigned.groupBy("prediction").agg(F.sum("weight").alias("w"))
-        if sizes.count() == k_eff:
-            best = assigned
+        if model.summary.numIter < max_iter and sizes.count() == k_eff:
             break
-        best = assigned
+    else:
+        raise RuntimeError(f"No stable clustering into {k_eff} groups after {attempts} starts of {max_iter} steps")
     # Centers are recomputed as exact weighted means of their final points.
-    clusters = best.groupBy(F.col("prediction").alias("cluster")).agg(
+    clusters = assigned.groupBy(F.col("prediction").alias("cluster")).agg(
         (F.sum(F.col("lat") * F.col("weight")) / F.sum("weight")).alias("center_lat"),
         (F.sum(F.col("lng") * F.col("weight")) / F.sum("weight")).alias("center_lng"),
         F.sum("weight").cast("long").alias("customers"),

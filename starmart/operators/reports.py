@@ -218,23 +218,9 @@ STAR_DETAIL_COLUMNS = [
 ]
 
 
-# Most distinct keys a dimension is pre-filtered by through a broadcast.
-BROADCAST_KEYS = 100_000
-
-
-def only_keys(dim: DataFrame, rows: DataFrame, key: str, distinct_keys: int, limit: int = BROADCAST_KEYS) -> DataFrame:
-    """``dim`` restricted to the keys ``rows`` carries, when there are at most
-    ``limit`` of them (``distinct_keys``, counted by the caller); otherwise
-    ``dim`` unchanged.
-
-    The keys travel as a broadcast semi-join, which Catalyst pushes below the
-    dimension's own deduplication, so only those keys' versions are read
-    through.
-    """
-    if distinct_keys > limit:
-        return dim
-    keys = rows.select(key).where(F.col(key).isNotNull()).distinct()
-    return dim.join(F.broadcast(keys), key, "left_semi")
+def only_keys(dim: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``dim`` restricted to the keys that ``rows`` carries."""
+    return dim.join(rows.select(key).distinct(), key, "left_semi")
 
 
 def star_detail(
@@ -265,18 +251,13 @@ def star_detail(
     head = fact.join(
         p, F.col("order_id").eqNullSafe(F.col("_o")) & F.col("order_item_id").eqNullSafe(F.col("_i")), "left_semi"
     ).checkpoint(eager=True)
-    counts = head.agg(*[F.count_distinct(k).alias(k) for k in ("customer_id", "seller_id", "product_id")]).first()
-    customers = only_keys(
-        dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id", counts["customer_id"]
-    )
-    sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id", counts["seller_id"])
+    customers = only_keys(dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id")
+    sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id")
     if current_products is not None and live_translation is not None:
-        few = only_keys(current_products, head, "product_id", counts["product_id"])
+        few = only_keys(current_products, head, "product_id")
         products = translate_categories(few, live_translation).select("product_id", "product_category_name_english")
     else:
-        products = only_keys(
-            dim_products.select("product_id", "product_category_name_english"), head, "product_id", counts["product_id"]
-        )
+        products = only_keys(dim_products.select("product_id", "product_category_name_english"), head, "product_id")
     joined = (
         with_purchase_calendar(head, bounds, ("day_name", "month_name", "year"))
         .join(customers, "customer_id", "left")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions import calendar as cal
 from starmart.functions.money import MONEY
 from starmart.operators import cdc
+from starmart.session import checkpoint_root
 from starmart.sources.staging import Staging
 
 ORDER_COLUMNS = [
@@ -422,6 +423,24 @@ class Star:
             self.reviews_by_order,
         )
 
+    def fact_of_first_items(self, n: int) -> DataFrame:
+        """The fact rows of the first ``n`` pairs of order and item number.
+
+        Only the orders of these pairs are deduplicated, paid and rated.
+        """
+        pair = ["order_id", "order_item_id"]
+        checkpoint_root(self.staging.spark)
+        first = self.live_items.select(*pair).orderBy(*[F.asc_nulls_last(c) for c in pair]).limit(n).checkpoint(eager=True)
+        named = F.broadcast(first.toDF("_order", "_item").distinct())  # at most n rows
+        same = F.col("order_id").eqNullSafe(F.col("_order")) & F.col("order_item_id").eqNullSafe(F.col("_item"))
+        orders = F.broadcast(first.select("order_id").distinct())
+        return fact_orders(
+            self.live_items.join(named, same, "left_semi"),
+            order_delivery_metrics(self.fact_order_versions.join(orders, "order_id", "left_semi")),
+            payments_by_order(self.live_payments.join(orders, "order_id", "left_semi")),
+            reviews_by_order(self.scored_reviews.join(orders, "order_id", "left_semi")),
+        )
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return dim_customers(self.current_customers, self.current_geolocation)

@@ -13,6 +13,7 @@ ledger row exists the next run starts after the new mark.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import threading
 import uuid
 from collections.abc import Mapping
@@ -30,6 +31,7 @@ LEDGER_SCHEMA = (
     "table_name string, last_sync_timestamp timestamp, last_run_time timestamp, rows_processed bigint, status string"
 )
 REPORT_SCHEMA = "table_name string, previous_mark_us bigint, rows_extracted bigint, new_mark_us bigint"
+log_ = logging.getLogger(__name__)
 SUCCESS, FAILED = "success", "failed"
 
 
@@ -113,7 +115,8 @@ def incremental_load(
 ) -> DataFrame:
     """Extract each log's changes after its mark, write them to the staging
     copy, then append a ledger row. Returns per table the previous mark, rows
-    extracted and the new mark (the previous one when nothing was new).
+    extracted and the new mark (the previous one when nothing was new). A
+    failed table has NULL rows extracted, and its error is logged.
 
     Up to ``parallel`` tables are extracted as concurrent Spark jobs; their
     ledger rows are appended one at a time, since appends into one Parquet
@@ -146,9 +149,10 @@ def incremental_load(
                 ledger.record(table, new_mark, run_time, rows, SUCCESS)
             return (table, mark, rows, new_mark)
         except Exception:  # a failed table is recorded and the others still load
+            log_.exception("Extracting %s failed", table)
             with ledger_lock:
                 ledger.record(table, mark, run_time, 0, FAILED)
-            return (table, mark, 0, mark)
+            return (table, mark, None, mark)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         report = list(pool.map(load, logs.items()))

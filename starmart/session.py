@@ -65,12 +65,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).
-    Only when neither is set, as in a local test, a private folder is created
-    and registered as the checkpoint dir.
+    When neither is set, a local session gets a private folder, registered as
+    the checkpoint dir. A cluster has to name one that all its machines share.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="starmart-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():

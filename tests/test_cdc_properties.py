@@ -91,9 +91,8 @@ def hours(t):
 
 
 @SETTINGS
-@given(log=rows, method=st.sampled_from(["split", "window", "auto"]))
+@given(log=rows, method=st.sampled_from(["split", "window"]))
 def test_history(spark, log, method):
-    # With a threshold of two rows, "auto" routes some keys each way.
-    history = cdc.scd2_history(to_df(spark, log), "k", method, hot_rows=2)
+    history = cdc.scd2_history(to_df(spark, log), "k", method)
     got = sorted(((r.k, r.v, hours(r.valid_from), hours(r.valid_to)) for r in history.collect()), key=repr)
     assert got == brute_history(log)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
+import pytest
+
 from starmart.session import checkpoint_root, work_dir
 
 
@@ -27,3 +31,10 @@ def test_scale_settings_grow_with_input():
     huge = scale_conf(100 * 1024**4, cores=8000)
     assert int(huge["spark.sql.shuffle.partitions"]) == 2 * 100 * 1024**4 // PARTITION_BYTES
     assert huge["spark.sql.files.maxPartitionBytes"] == str(PARTITION_BYTES)
+
+
+def test_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda name, default: default))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

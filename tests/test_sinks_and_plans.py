@@ -108,3 +108,10 @@ def test_table_overwrite_twice_leaves_one_copy(spark, scratch):
     report = jobs.table_overwrite(spark, folder, target=scratch).first()
     assert report.status == "success"
     assert TableStore(spark, scratch).read("dim_sellers_copy").count() == report.rows
+
+
+def test_a_failed_extract_is_not_reported_as_an_empty_one(spark, scratch):
+    good = spark.createDataFrame([("o1", sync(1))], "order_id string, _synced_at timestamp")
+    bad = good.withColumn("order_id", F.raise_error(F.lit("unreadable")).cast("string"))
+    report = incremental_load(spark, {"good": good, "bad": bad}, Ledger(spark, f"{scratch}/ledger_bad"), f"{scratch}/staging_bad")
+    assert {r.table_name: r.rows_extracted for r in report.collect()} == {"good": 1, "bad": None}
