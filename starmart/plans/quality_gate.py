@@ -1,17 +1,17 @@
 """A quality gate for current orders: clean rows on, failing rows quarantined.
 
-Each order is tagged with the names of the rules it fails. One write,
-partitioned by the gate outcome, produces both the clean table
-(``gate=clean``) and the quarantine (``gate=quarantine``, with the failed rule
-names), and the per-rule counts are observed during that same write.
+Each order is tagged once with the names of the rules it fails. Orders that fail
+none go to one table, the others to a quarantine table with those names, so
+whoever opens the clean table finds clean rows only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.quality import failed_rules
+from starmart.session import checkpoint_root
 from starmart.sinks.tables import TableStore
 
 
@@ -25,24 +25,18 @@ def order_rules(known_customer: Column) -> dict[str, Column]:
     }
 
 
-def gate_orders(current_orders: DataFrame, current_customers: DataFrame, store: TableStore, name: str = "orders_gate") -> DataFrame:
-    """Tag, split and write current orders; return rows failing each rule and rows passing."""
+def gate_orders(current_orders: DataFrame, current_customers: DataFrame, store: TableStore, name: str = "orders") -> DataFrame:
+    """Write current orders to the tables ``<name>_clean`` and ``<name>_quarantine``;
+    return rows failing each rule and rows passing."""
     customers = current_customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    tagged = current_orders.join(customers, "customer_id", "left")
     rules = order_rules(F.col("_known"))
-    tagged = tagged.withColumn("failed_rules", failed_rules(rules)).withColumn(
-        "gate", F.when(F.size("failed_rules") == 0, "clean").otherwise("quarantine")
-    )
-    out = tagged.select(*current_orders.columns, "failed_rules", "gate")
-    obs = Observation(f"gate_{name}")
-    counted = out.observe(
-        obs,
-        *[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in rules],
-        F.count_if(F.col("gate") == "clean").alias("passed"),
-    )
-    result = store.write(name, counted, partition_by=("gate",))
-    if result.status != "success":
-        raise RuntimeError(f"quality gate write failed: {result.error}")
-    counts = obs.get
-    names = [*rules, "passed"]
-    return store.spark.createDataFrame([(n, int(counts.get(n) or 0)) for n in names], "rule string, rows bigint")
+    tagged = current_orders.join(customers, "customer_id", "left").withColumn("failed_rules", failed_rules(rules))
+    checkpoint_root(store.spark)
+    tagged = tagged.select(*current_orders.columns, "failed_rules").checkpoint(eager=True)  # both tables read it
+    passed = F.size("failed_rules") == 0
+    for table, rows in {f"{name}_clean": tagged.where(passed).drop("failed_rules"), f"{name}_quarantine": tagged.where(~passed)}.items():
+        result = store.write(table, rows)
+        if result.status != "success":
+            raise RuntimeError(f"writing {table} failed: {result.error}")
+    counts = tagged.agg(*[F.count_if(F.array_contains("failed_rules", r)).alias(r) for r in rules], F.count_if(passed).alias("passed"))
+    return counts.unpivot([], [*rules, "passed"], "rule", "rows")

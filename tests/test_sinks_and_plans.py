@@ -93,13 +93,13 @@ def test_quality_gate_splits_every_order_once(spark, scratch):
     folder = data_dir("sf0.01")
     counts = {r.rule: r.rows for r in jobs.staging_quality_gate(spark, folder, target=scratch).collect()}
     store = TableStore(spark, scratch)
-    written = store.read("orders_gate")
+    clean, quarantined = store.read("orders_clean"), store.read("orders_quarantine")
     current = jobs.current_orders(spark, folder)
-    assert written.count() == current.count()
-    assert written.where("gate = 'clean'").count() == counts["passed"]
-    quarantined = written.where("gate = 'quarantine'")
+    assert clean.columns == current.columns
+    assert clean.count() == counts["passed"]
     assert quarantined.where(F.size("failed_rules") == 0).count() == 0
-    assert written.select("order_id").distinct().count() == current.count()
+    both = clean.select("order_id").union(quarantined.select("order_id"))
+    assert both.count() == both.distinct().count() == current.count()
 
 
 def test_table_overwrite_twice_leaves_one_copy(spark, scratch):
