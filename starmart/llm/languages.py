@@ -10,12 +10,14 @@ over its words.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.bytebpe import default_ranks, read_ranks, remembered_merges
 from starmart.llm.text import NOT_ALPHANUMERIC, Remembered, Words, hashes, mix, powers, slices
@@ -131,25 +133,26 @@ def word_scores(model: LanguageModel):
     return score
 
 
-def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The most probable language of each text: doc_id, lang_pred and score.
+def identify(documents: DataFrame, model: LanguageModel, carried: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The most probable language of each text: the ``carried`` columns, lang_pred, score and has_letter.
 
-    Only the text is read. ``score`` is the share of that language in the summed probabilities. A null
+    Only the text decides. ``score`` is the share of that language in the summed probabilities. A null
     text, one without a letter, and any text when no language was learned, get ``und`` and 0.
     """
     key = hash((tuple(model.languages), model.probability.tobytes()))
 
     def run(batches):
-        if key not in _scorers:
+        if model.languages and key not in _scorers:
             _scorers.clear()
             score = word_scores(model)
             _scorers[key] = Remembered(lambda words: score([b" " + w for w in words]), np.float64, limit=2_000_000)
-        known, n = _scorers[key], len(model.languages)
+        known, n = _scorers.get(key), len(model.languages)
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in slices(batches):
             words = Words(batch.column("text"), _NOT_LETTERS)
-            sums = np.zeros((batch.num_rows, n))
-            if len(words.start):
+            # Without a language there is one column, which stands for "und".
+            sums = np.zeros((batch.num_rows, max(1, n)))
+            if n and len(words.start):
                 at, _ = known.find(words.hash, words.word)
                 scores = known.pool[at[:, None] + np.arange(n)]
                 some = np.flatnonzero(words.counts())
@@ -160,11 +163,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             certain = share[np.arange(len(best)), best]
             none = ~_has_letter(batch.column("text"), words)
             best[none], certain[none] = n, 0
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(certain)], names=["doc_id", "lang_pred", "score"])
+            certain = certain if n else np.zeros(len(best))
+            own = [batch.column(i) for i in range(len(carried))]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(names[best], pa.string()), pa.array(certain), pa.array(~none)], names=[*carried, "lang_pred", "score", "has_letter"])
 
-    if not model.languages:
-        return documents.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
+    kind = StructType([*documents.select(*carried).schema, *StructType.fromDDL("lang_pred string, score double, has_letter boolean")])
+    return documents.select(*carried, *({"text"} - set(carried))).mapInArrow(run, kind)
 
 
 def _has_letter(column: pa.Array, words: Words) -> np.ndarray:
@@ -176,6 +180,12 @@ def _has_letter(column: pa.Array, words: Words) -> np.ndarray:
     return found
 
 
+def with_language(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
+    """The documents whose text has a letter, whether or not they have an id, with their language as ``lang_pred``."""
+    found = identify(documents, train(labelled(documents), ranks_file), documents.columns)
+    return found.where("has_letter").drop("score", "has_letter")
+
+
 def predict_languages(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Learn from the labelled, not held-out documents and predict all: doc_id, held_out, lang_pred and score."""
     predicted = identify(documents, train(labelled(documents), ranks_file))
