@@ -22,9 +22,8 @@ SHARED = 64
 CLASSES = 1 + FREQUENT + SHARED
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
+#: Each round trains on every third word, other ones each time, so that all words are used.
 ROUNDS = 3
-#: One in so many windows of every document is trained on, other ones in each round.
-STRIDE = 24
 STEP = 0.05
 _BATCH = 512
 _SHAPES = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
@@ -110,7 +109,7 @@ def train(documents: DataFrame, frequent: np.ndarray) -> list[np.ndarray]:
             squares = [np.full_like(w, 1e-4) for w in own]
             for batch in slices(batches):
                 classes, place = _classes(Words(batch.column("text")), frequent)
-                place = np.random.default_rng(turn).permutation(place[turn::STRIDE])
+                place = np.random.default_rng(turn).permutation(place[turn::ROUNDS])
                 for at in range(0, len(place), _BATCH):
                     gap = place[at : at + _BATCH]
                     _improve(own, squares, classes[gap[:, None] + SIDES], classes[gap])
