@@ -3,7 +3,8 @@
 A small network sees the two words before and the two after a gap and gives a
 probability to every word class. It is trained with numpy on the cluster: each task
 improves a copy on windows from its own documents, the copies are averaged, and
-the average starts the next round. A document's pseudo-likelihood is the sum of the
+the average starts the next round. A word's probability is that of its class times
+its share of the class, counted over all documents. A document's pseudo-likelihood is the sum of the
 log probabilities of its words, each predicted with the word itself masked.
 """
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.tables import stored
 from starmart.llm.text import Words, slices
 
 #: The most frequent words have a class each; other words share classes by their hash. Class 0 lies beyond a text's ends.
@@ -24,22 +26,22 @@ SIDES = (-2, -1, 1, 2)
 HIDDEN = 24
 #: Each round trains on every third word, other ones each time, so that all words are used.
 ROUNDS = 3
+#: The shares of so many words are given to every task; those of rarer words are joined.
+KNOWN = 1 << 16
 STEP = 0.05
 _BATCH = 512
 _SHAPES = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
 
 
-def frequent_words(documents: DataFrame) -> np.ndarray:
-    """The hashes of the most frequent words, counted over all documents."""
+def word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word, given by its hash, occurs in all documents: word and n."""
 
     def count(batches):
         for batch in slices(batches):
             word, n = np.unique(Words(batch.column("text")).hash, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-    counts = documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return np.sort(np.array([r.word for r in top], dtype=np.int64).view(np.uint64))
+    return documents.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _classes(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +144,19 @@ def score_documents(documents: DataFrame) -> DataFrame:
     The network is trained on the documents themselves. A document without words, or with a null text, has
     a sum of 0 and no mean. Rows that repeat a doc_id are scored one by one. Other columns are ignored.
     """
-    frequent = frequent_words(documents)
+    counts = stored(word_counts(documents), "word_counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    word, n = np.array([r.word for r in top], dtype=np.int64).view(np.uint64), np.array([r.n for r in top], dtype=np.int64)
+    frequent = np.sort(word[:FREQUENT])
+    shared = F.pmod("word", F.lit(SHARED))
+    sizes = np.zeros(SHARED, dtype=np.int64)
+    for r in counts.groupBy(shared.alias("shared")).agg(F.sum("n").alias("n")).collect():
+        sizes[r.shared] = r.n
+    np.subtract.at(sizes, (word[:FREQUENT] % np.uint64(SHARED)).astype(np.int64), n[:FREQUENT])
+    share = np.zeros(len(word))
+    share[FREQUENT:] = np.log(n[FREQUENT:] / sizes[(word[FREQUENT:] % np.uint64(SHARED)).astype(np.int64)])
+    order = np.argsort(word)
+    known, share = word[order], share[order]
     model = train(documents, frequent)
 
     def run(batches):
@@ -153,9 +167,19 @@ def score_documents(documents: DataFrame) -> DataFrame:
             for at in range(0, len(place), 8192):
                 gap = place[at : at + 8192]
                 log[at : at + 8192] = _predict(model, classes[gap[:, None] + SIDES])[1][np.arange(len(gap)), classes[gap]]
+            rare = np.zeros(len(place), dtype=bool)
+            if len(place):
+                at = np.minimum(np.searchsorted(known, words.hash), len(known) - 1)
+                rare = known[at] != words.hash
+                log += np.where(rare, 0, share[at])
             total = np.diff(np.concatenate([[0.0], np.cumsum(log)])[words.first])
-            n = words.counts()
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total), mean], names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+            first = np.concatenate([[0], np.cumsum(rare)])[words.first]
+            others = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(words.hash[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts()), pa.array(total), others], names=["doc_id", "n_words", "known", "others"])
+
+    scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, known double, others array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "known_words")
+    size = F.element_at(F.array(*[F.lit(int(x)) for x in sizes]), (shared + 1).cast("int"))
+    rest = scored.select("row", F.explode("others").alias("word")).join(counts, "word").groupBy("row").agg(F.sum(F.log(F.col("n") / size)).alias("rest"))
+    total = F.col("known") + F.coalesce("rest", F.lit(0.0))
+    return scored.join(rest, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
