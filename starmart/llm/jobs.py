@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.llm import bytebpe, languages, licenses, masked_lm, near_vectors, ngram_join, packing, passages, repeats, topk
+from starmart.llm import bytebpe, languages, licenses, masked_lm, near_vectors, ngram_join, packing, passages, repeats, resampling, topk, urls, vector_codes
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +63,18 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of 4096 tokens filled with all documents."""
     return packing.pack_documents(_documents(spark, folder))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked."""
+    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight bytes for each embedding."""
+    return vector_codes.compress_vectors(_embeddings(spark, folder))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn to look like the benchmark texts."""
+    return resampling.draw_like(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
