@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import labels
 from starmart.functions.calendar import utc_instant
-from starmart.operators import approx, cdc, dashboards, display, measures, models, quality, reports
+from starmart.operators import approx, baskets, cdc, dashboards, display, measures, models, quality, reports, spellings
 from starmart.operators.quality import Relationship, Rule
 from starmart.operators.star import Star
 from starmart.operators.star import orders_with_geolocation as locate_orders
@@ -21,10 +21,12 @@ from starmart.plans.incremental import Ledger, incremental_load
 from starmart.plans.incremental import checkpoint_marks as ledger_marks
 from starmart.plans.quality_gate import gate_orders
 from starmart.plans.star_build import build_star, overwrite_table
+from starmart.plans.star_refresh import publish_star, refresh_star
 from starmart.session import work_dir
+from starmart.sinks.releases import ReleaseStore
 from starmart.sinks.tables import TableStore
 from starmart.sources import files
-from starmart.sources.staging import STAGING_KEYS, STAGING_TABLES, Staging
+from starmart.sources.staging import STAGING_KEYS, STAGING_TABLES, SYNCED_AT, Staging
 from starmart.streaming import changes as streams
 
 
@@ -531,6 +533,19 @@ def star_schema_build(spark: SparkSession, folder: str, target: str | None = Non
     return build_star(_star(spark, folder), store)
 
 
+def incremental_star_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Update the published star with the changes since it was built; report rows added and removed per table.
+
+    Where ``target`` has no star yet, the one of 2024-07-01 00:00 UTC is published first.
+    """
+    releases = ReleaseStore(spark, target or work_dir(spark, "published_star"))
+    staging = Staging(spark, folder)
+    if releases.current() is None:
+        past = {n: log.where(F.col(SYNCED_AT) <= utc_instant(AS_OF)) for n, log in staging.logs().items()}
+        publish_star(staging.with_tables(**past), releases)
+    return refresh_star(staging, releases)
+
+
 def table_overwrite(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace a copy of the current sellers and report the write."""
     store = TableStore(spark, target or work_dir(spark, "tables"))
@@ -647,3 +662,15 @@ def freight_share_by_category_month(spark: SparkSession, folder: str) -> DataFra
     """Freight as a share of item amounts per English category and purchase month."""
     s = _star(spark, folder)
     return reports.freight_share_by_category_month(s.fact_orders, s.dim_products)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    return baskets.products_bought_together(_star(spark, folder).live_items)
+
+
+def city_spelling_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The preferred spelling of every city name typed by customers, sellers and in locations."""
+    s = Staging(spark, folder)
+    typed = {"stg_customers": "customer_city", "stg_sellers": "seller_city", "stg_geolocation": "geolocation_city"}
+    return spellings.preferred_spellings([cdc.live_rows(s.table(t)).select(c) for t, c in typed.items()])

@@ -699,6 +699,31 @@ FROM fact f LEFT JOIN (SELECT DISTINCT product_id, product_category_name_english
 GROUP BY 1, 2, 3
 """)
 
+PRODUCTS_BOUGHT_TOGETHER = _with("""
+SELECT product_a, product_b, orders_together,
+  CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM live_items) / (a.orders * b.orders) AS lift
+FROM (
+  SELECT x.product_id AS product_a, y.product_id AS product_b, count(DISTINCT x.order_id) AS orders_together
+  FROM live_items x JOIN live_items y ON x.order_id = y.order_id AND x.product_id < y.product_id
+  GROUP BY 1, 2)
+JOIN (SELECT product_id, count(DISTINCT order_id) AS orders FROM live_items GROUP BY 1) a ON a.product_id = product_a
+JOIN (SELECT product_id, count(DISTINCT order_id) AS orders FROM live_items GROUP BY 1) b ON b.product_id = product_b
+""")
+
+CITY_SPELLING_TABLE = r"""
+WITH typed AS (
+  SELECT customer_city AS city FROM stg_customers WHERE _deleted = false
+  UNION ALL SELECT seller_city FROM stg_sellers WHERE _deleted = false
+  UNION ALL SELECT geolocation_city FROM stg_geolocation WHERE _deleted = false),
+texts AS (
+  SELECT city, count(*) AS occurrences, trim(regexp_replace(city, '[\s\x{00a0}]+', ' ', 'g')) AS tidy
+  FROM typed WHERE city IS NOT NULL GROUP BY city),
+named AS (SELECT *, lower(strip_accents(tidy)) AS name, sum(occurrences) OVER (PARTITION BY tidy) AS frequency FROM texts)
+SELECT city, occurrences,
+  first_value(tidy) OVER (PARTITION BY name ORDER BY tidy = upper(tidy) OR tidy = lower(tidy), frequency DESC, tidy) AS preferred_city
+FROM named
+"""
+
 # Query name -> statement, for every job whose result the statements state.
 BY_QUERY = {
     name.lower(): value

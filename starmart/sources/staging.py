@@ -7,7 +7,7 @@ the delete-flag filter down into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +68,10 @@ class Staging:
             return self.table(name)
         raise AttributeError(name)
 
+    def with_tables(self, **tables: DataFrame) -> Staging:
+        """The same folder with some tables replaced, for example by a part of their rows."""
+        return replace(self, _cache={**self._cache, **tables})
+
     def logs(self) -> dict[str, DataFrame]:
         """All nine staging change logs by name."""
         return {name: self.table(name) for name in STAGING_TABLES}
