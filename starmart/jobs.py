@@ -22,12 +22,14 @@ from starmart.plans.incremental import checkpoint_marks as ledger_marks
 from starmart.plans.quality_gate import gate_orders
 from starmart.plans.star_build import build_star, overwrite_table
 from starmart.plans.star_refresh import publish_star, refresh_star
+from starmart.plans.warehouse import Warehouse, run_reports
 from starmart.session import work_dir
 from starmart.sinks.releases import ReleaseStore
 from starmart.sinks.tables import TableStore
 from starmart.sources import files
 from starmart.sources.staging import STAGING_KEYS, STAGING_TABLES, SYNCED_AT, Staging
 from starmart.streaming import changes as streams
+from starmart.streaming import service_levels
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -546,6 +548,13 @@ def incremental_star_refresh(spark: SparkSession, folder: str, target: str | Non
     return refresh_star(staging, releases)
 
 
+def warehouse_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish the star under its tables' names and answer the standing reports from it."""
+    warehouse = Warehouse(spark, target or work_dir(spark, "warehouse"))
+    warehouse.publish(_star(spark, folder))
+    return run_reports(warehouse)
+
+
 def table_overwrite(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Replace a copy of the current sellers and report the write."""
     store = TableStore(spark, target or work_dir(spark, "tables"))
@@ -632,6 +641,18 @@ def stream_current_orders(spark: SparkSession, folder: str, target: str | None =
     return cdc.visible(streams.read_replica(store, "orders_replica", ["order_id"]))
 
 
+def stream_service_levels(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """On-time rate and review score per purchase month, kept current from three change streams."""
+    root = target or work_dir(spark, "stream_service_levels")
+    store = TableStore(spark, f"{root}/tables")
+    orders, items, reviews = (_stream(spark, folder, t) for t in ("stg_orders", "stg_order_items", "stg_reviews"))
+    streams.append_changes(service_levels.review_changes(reviews), f"{root}/reviews", f"{root}/checkpoint_reviews")
+    latest = spark.readStream.schema(service_levels.REVIEW_CHANGES).parquet(f"{root}/reviews")
+    changes = service_levels.service_level_changes(orders, items, latest)
+    service_levels.maintain_service_levels(changes, store, "service_levels", f"{root}/checkpoint")
+    return service_levels.read_service_levels(store, "service_levels")
+
+
 def stream_order_status_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Orders per current status, from a streamed replica of the order log."""
     root = target or work_dir(spark, "stream_status")

@@ -724,6 +724,13 @@ SELECT city, occurrences,
 FROM named
 """
 
+STREAM_SERVICE_LEVELS = _with("""
+SELECT CAST(order_purchase_date_id // 10000 AS INTEGER) AS year, CAST(order_purchase_date_id // 100 % 100 AS INTEGER) AS month,
+  count(*) AS total_order_items, CAST(sum(is_delivered) AS BIGINT) AS delivered_items, CAST(sum(is_on_time) AS BIGINT) AS on_time_items,
+  CAST(sum(is_on_time) AS DOUBLE) / nullif(sum(is_delivered), 0) AS on_time_rate, avg(avg_review_score) AS average_review_score
+FROM fact GROUP BY 1, 2
+""")
+
 # Query name -> statement, for every job whose result the statements state.
 BY_QUERY = {
     name.lower(): value

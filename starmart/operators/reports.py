@@ -223,8 +223,16 @@ def only_keys(dim: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return dim.join(rows.select(key).distinct(), key, "left_semi")
 
 
+def first_items(fact: DataFrame, n: int) -> DataFrame:
+    """The fact rows of the first ``n`` pairs of order and item number (at most ``n`` pairs, broadcast)."""
+    pair = [F.asc_nulls_last("order_id"), F.asc_nulls_last("order_item_id")]
+    first = F.broadcast(fact.orderBy(*pair).limit(n).select(F.col("order_id").alias("_o"), F.col("order_item_id").alias("_i")))
+    same = F.col("order_id").eqNullSafe(F.col("_o")) & F.col("order_item_id").eqNullSafe(F.col("_i"))
+    return fact.join(first, same, "left_semi")
+
+
 def star_detail(
-    fact: DataFrame,
+    first: DataFrame,
     dim_customers: DataFrame,
     dim_sellers: DataFrame,
     dim_products: DataFrame,
@@ -235,22 +243,16 @@ def star_detail(
 ) -> DataFrame:
     """The first ``n`` fact rows joined to all four dimensions, in a total order.
 
-    The order starts with (order_id, order_item_id), so the first ``n`` rows
-    can only carry the first ``n`` such pairs of the fact. Those pairs (at most
-    ``n`` rows, broadcast) cut the fact down to a head that is checkpointed;
-    each dimension is then restricted to the head's keys before the joins,
+    The order starts with (order_id, order_item_id), so ``first`` has to hold the
+    fact rows of the first ``n`` such pairs only, as ``first_items`` gives them. They
+    are checkpointed; each dimension is then restricted to their keys before the joins,
     whose other columns only break ties among the few rows that remain.
     Given ``current_products`` and ``live_translation``, the product lookup
     is rebuilt from the products restricted first, so the restriction
     reaches the product log's scan rather than stopping at the category join.
     """
-    pair_order = [F.asc_nulls_last("order_id"), F.asc_nulls_last("order_item_id")]
-    first_pairs = fact.select("order_id", "order_item_id").orderBy(*pair_order).limit(n)
-    p = F.broadcast(first_pairs.select(F.col("order_id").alias("_o"), F.col("order_item_id").alias("_i")))
-    checkpoint_root(fact.sparkSession)
-    head = fact.join(
-        p, F.col("order_id").eqNullSafe(F.col("_o")) & F.col("order_item_id").eqNullSafe(F.col("_i")), "left_semi"
-    ).checkpoint(eager=True)
+    checkpoint_root(first.sparkSession)
+    head = first.checkpoint(eager=True)
     customers = only_keys(dim_customers.select("customer_id", "customer_city", "customer_state"), head, "customer_id")
     sellers = only_keys(dim_sellers.select("seller_id", "seller_city", "seller_state"), head, "seller_id")
     if current_products is not None and live_translation is not None:

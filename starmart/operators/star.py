@@ -19,41 +19,6 @@ from starmart.operators import cdc
 from starmart.session import checkpoint_root
 from starmart.sources.staging import Staging
 
-ORDER_COLUMNS = [
-    "order_id",
-    "customer_id",
-    "order_status",
-    "order_purchase_timestamp",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-]
-
-FACT_COLUMNS = [
-    "order_id",
-    "order_item_id",
-    "customer_id",
-    "seller_id",
-    "product_id",
-    "order_purchase_date_id",
-    "order_delivery_date_id",
-    "order_status",
-    "delivery_delay_flag",
-    "item_price",
-    "item_freight_value",
-    "total_item_amount",
-    "total_payment_value",
-    "payment_count",
-    "max_installments",
-    "avg_review_score",
-    "total_reviews",
-    "delivery_days",
-    "is_delivered",
-    "is_on_time",
-    "profit",
-]
-
 PENDING, DELAYED, ON_TIME = "pending", "delayed", "on_time"
 
 
@@ -292,6 +257,11 @@ def dim_date(bounds: DataFrame) -> DataFrame:
     )
 
 
+def covered_days(dates: DataFrame) -> DataFrame:
+    """One row: the first and last day of a stored date dimension, as ``spine_bounds`` has them."""
+    return dates.agg(F.min(F.to_date("date")).alias("first_day"), F.max(F.to_date("date")).alias("last_day"))
+
+
 def with_purchase_calendar(fact: DataFrame, bounds: DataFrame, attributes=("year", "month", "month_name")) -> DataFrame:
     """Attach dim_date attributes of each fact row's purchase day.
 
@@ -412,7 +382,8 @@ class Star:
             "order_estimated_delivery_date",
             *cdc.CHANGE_COLUMNS,
         )
-        return cdc.latest_by_key(orders, "order_id")
+        # The fact's join skips NULL keys; asking for it here keeps the two plans equal.
+        return cdc.latest_by_key(orders.where("order_id is not null"), "order_id")
 
     @cached_property
     def fact_orders(self) -> DataFrame:

@@ -175,7 +175,8 @@ def maintain_replica(
     )
 
 
-def _first_live_version(store: TableStore, replica: str) -> str:
+def first_live_version(store: TableStore, replica: str) -> str:
+    """The version that readers start from: the last compacted one, or else the first."""
     versions = store.versions(replica)
     compacted = [v for v in versions if v.endswith(COMPACTED)]
     return compacted[-1] if compacted else versions[0]
@@ -184,7 +185,7 @@ def _first_live_version(store: TableStore, replica: str) -> str:
 def read_replica(store: TableStore, replica: str, keys: Sequence[str]) -> DataFrame:
     """The replica's state: each key's winning version, tombstones included,
     merged from the last compacted version and the deltas after it."""
-    deltas = store.read_since(replica, _first_live_version(store, replica))
+    deltas = store.read_since(replica, first_live_version(store, replica))
     return cdc.winning_versions(deltas, keys)
 
 
