@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from starmart.functions import labels
 from starmart.functions.calendar import utc_instant
-from starmart.operators import approx, baskets, cdc, dashboards, display, measures, models, quality, reports, spellings
+from starmart.operators import approx, baskets, cdc, dashboards, measures, models, quality, reports
 from starmart.operators.quality import Relationship, Rule
 from starmart.operators.star import Star
 from starmart.operators.star import orders_with_geolocation as locate_orders
+from starmart.plans import presentation
 from starmart.plans.incremental import Ledger, incremental_load
 from starmart.plans.incremental import checkpoint_marks as ledger_marks
 from starmart.plans.quality_gate import gate_orders
 from starmart.plans.star_build import build_star, overwrite_table
-from starmart.plans.star_refresh import publish_star, refresh_star
+from starmart.plans.histories import read_histories, update_histories
+from starmart.plans.star_refresh import last_sync, publish_star, refresh_star
 from starmart.plans.warehouse import Warehouse, run_reports
 from starmart.session import work_dir
 from starmart.sinks.releases import ReleaseStore
@@ -340,11 +342,13 @@ def orders_with_geolocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def display_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Presentation copy of the customer dimension: readable headers, cities
-    in their preferred spelling, learned from how the location rows write them."""
+    """Customers and products as a dashboard shows them: readable headers, cities in
+    their preferred spelling, categories in title case. Columns of the other table are NULL."""
     s = _star(spark, folder)
-    spellings = display.derive_spellings(s.staging.stg_geolocation, "geolocation_city")
-    return display.display_table(s.dim_customers, spellings=spellings, spelled_columns=["customer_city"])
+    copies = presentation.presentation_copies(s, presentation.typed_cities(s))
+    shown = [copies[f"dim_{t.lower()}"].withColumn("Table", F.lit(t)) for t in ("Customers", "Products")]
+    both = shown[0].unionByName(shown[1], allowMissingColumns=True)
+    return both.select("Table", *[c for c in both.columns if c != "Table"])
 
 
 def allocated_item_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -463,6 +467,26 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return cdc.scd2_history(Staging(spark, folder).stg_customers, "customer_id")
 
 
+HISTORIES = ("stg_customers", "stg_orders", "stg_products", "stg_sellers", "stg_reviews")
+
+
+def maintained_histories(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add what has been replicated since the last run to the stored histories of five tables; list every version.
+
+    Where ``target`` has no histories yet, the changes until 2024-07-01 00:00 UTC come first, as a batch of their own.
+    """
+    releases = ReleaseStore(spark, target or work_dir(spark, "histories"))
+    staging = Staging(spark, folder)
+    logs = {t: staging.table(t) for t in HISTORIES}
+    if releases.current() is None:
+        past = {t: log.where(F.col(SYNCED_AT) <= utc_instant(AS_OF)) for t, log in logs.items()}
+        update_histories(releases, past, STAGING_KEYS, last_sync(past.values()))
+    since = F.timestamp_micros(F.lit(releases.current().upto or 0))
+    new = {t: log.where(F.col(SYNCED_AT) > since) for t, log in logs.items()}
+    update_histories(releases, new, STAGING_KEYS, last_sync(new.values()))
+    return read_histories(releases, HISTORIES)
+
+
 AS_OF = "2024-07-01T00:00:00Z"
 
 
@@ -692,6 +716,9 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_spelling_table(spark: SparkSession, folder: str) -> DataFrame:
     """The preferred spelling of every city name typed by customers, sellers and in locations."""
-    s = Staging(spark, folder)
-    typed = {"stg_customers": "customer_city", "stg_sellers": "seller_city", "stg_geolocation": "geolocation_city"}
-    return spellings.preferred_spellings([cdc.live_rows(s.table(t)).select(c) for t, c in typed.items()])
+    return presentation.typed_cities(_star(spark, folder))
+
+
+def presentation_model(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the dashboards' copy of all five star tables; describe each column."""
+    return presentation.publish_presentation(_star(spark, folder), TableStore(spark, target or work_dir(spark, "presentation")))

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 HEADER_ACRONYMS = {"id": "ID"}
 # Short words kept lower-case inside a title-cased name (Portuguese particles).
 PARTICLES = ("de", "da", "do", "das", "dos", "e")
-# Accented Latin letters and their plain forms, for matching spellings.
-ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
-PLAIN = "aaaaaeeeeiiiiooooouuuucn"
 
 
 def readable_header(name: str) -> str:
@@ -30,12 +27,6 @@ def readable_header(name: str) -> str:
     return " ".join(HEADER_ACRONYMS.get(w.lower(), w[:1].upper() + w[1:].lower()) for w in words)
 
 
-def spelling_key(text: Column) -> Column:
-    """Matching key of a name: trimmed, single-spaced, lower-case, accents removed."""
-    collapsed = F.regexp_replace(F.trim(text), r"\s+", " ")
-    return F.translate(F.lower(collapsed), ACCENTED, PLAIN)
-
-
 def title_case(text: Column) -> Column:
     """Underscores to spaces, spaces collapsed, each word capitalised, particles
     inside the name lower-cased."""
@@ -47,24 +38,6 @@ def title_case(text: Column) -> Column:
     return titled
 
 
-def derive_spellings(names: DataFrame, column: str) -> DataFrame:
-    """A spelling table learned from how a name is written across rows.
-
-    For each matching key, the preferred spelling is the most frequent
-    trimmed variant written in mixed case (neither all upper nor all lower),
-    ties to the greatest text. Output: ``key``, ``spelling``.
-    """
-    variant = F.regexp_replace(F.trim(F.col(column)), r"\s+", " ")
-    mixed = (variant != F.upper(variant)) & (variant != F.lower(variant))
-    counted = (
-        names.where(F.col(column).isNotNull() & mixed)
-        .groupBy(spelling_key(F.col(column)).alias("key"), variant.alias("spelling"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    best = counted.groupBy("key").agg(F.max(F.struct("n", "spelling")).alias("b"))
-    return best.select("key", F.col("b.spelling").alias("spelling"))
-
-
 def display_table(
     df: DataFrame,
     title_columns: Sequence[str] = (),
@@ -72,23 +45,20 @@ def display_table(
     spellings: DataFrame | None = None,
     spelled_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """A presentation copy of ``df``.
+    """A presentation copy of ``df`` with the same rows.
 
-    ``title_columns`` are title-cased; ``spelled_columns`` take the spelling
-    table's form when their key is in it (``key``, ``spelling``; one row per
-    key) and are title-cased otherwise; ``lower_columns`` are lower-cased.
-    Headers are then made readable.
+    ``title_columns`` are title-cased. So are ``spelled_columns``, after the spelling
+    table (a text and its preferred spelling, one row per text) has replaced the texts
+    that it knows. ``lower_columns`` are lower-cased. Headers are then made readable.
     """
     out = df
     for c in spelled_columns:
         if spellings is None:
             raise ValueError("spelled_columns need a spelling table")
-        s = spellings.select(F.col("key").alias(f"_k_{c}"), F.col("spelling").alias(f"_s_{c}"))
-        out = out.join(s, spelling_key(F.col(c)) == F.col(f"_k_{c}"), "left")
-        out = out.withColumn(c, F.coalesce(F.col(f"_s_{c}"), title_case(F.col(c)))).drop(f"_k_{c}", f"_s_{c}")
-    for c in title_columns:
+        known = spellings.toDF(f"_text_{c}", f"_spelling_{c}")
+        out = out.join(known, F.col(c) == F.col(f"_text_{c}"), "left").withColumn(c, F.coalesce(f"_spelling_{c}", c))
+    for c in (*spelled_columns, *title_columns):
         out = out.withColumn(c, title_case(F.col(c)))
     for c in lower_columns:
         out = out.withColumn(c, F.lower(F.col(c)))
-    out = out.select(*df.columns)
-    return out.toDF(*[readable_header(c) for c in df.columns])
+    return out.select(*df.columns).toDF(*[readable_header(c) for c in df.columns])

@@ -9,6 +9,7 @@ twice gives the same rows, so a stopped refresh is simply run again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -37,8 +38,9 @@ def _order_dates(star: Star) -> DataFrame:
     return star.fact_order_versions.select("order_id", "order_purchase_timestamp", "order_estimated_delivery_date")
 
 
-def _last_sync(staging: Staging) -> int | None:
-    latest = [log.agg(F.max(F.unix_micros(SYNCED_AT)).alias("t")) for log in staging.logs().values()]
+def last_sync(logs: Iterable[DataFrame]) -> int | None:
+    """The latest sync time of some logs, in microseconds."""
+    latest = [log.agg(F.max(F.unix_micros(SYNCED_AT)).alias("t")) for log in logs]
     return reduce(DataFrame.union, latest).agg(F.max("t")).first()[0]
 
 
@@ -47,7 +49,7 @@ def publish_star(staging: Staging, releases: ReleaseStore) -> Release:
     star = Star(staging)
     tables = {n: releases.whole(n, KEYS[n], df) for n, df in star.tables().items()}
     tables[ORDER_DATES] = releases.whole(ORDER_DATES, "order_id", _order_dates(star))
-    release = Release(tables, _last_sync(staging))
+    release = Release(tables, last_sync(staging.logs().values()))
     releases.commit(release)
     return release
 
@@ -137,7 +139,7 @@ def refresh_star(staging: Staging, releases: ReleaseStore, late_seconds: int = 0
     dates = releases.read(ORDER_DATES, Release({ORDER_DATES: done[ORDER_DATES][0]}))
     done["dim_date"] = update("dim_date", dim_date(spine_bounds(dates)), None)
 
-    latest = max((t for t in (release.upto, _last_sync(staging)) if t is not None), default=None)
+    latest = max((t for t in (release.upto, last_sync(staging.logs().values())) if t is not None), default=None)
     releases.commit(Release({n: table for n, (table, _, _) in done.items()}, latest))
     releases.compact()
     report = [(n, release.tables[n].rows, more, less, table.rows) for n, (table, more, less) in done.items() if n in KEYS]

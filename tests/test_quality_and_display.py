@@ -79,10 +79,8 @@ def test_headers_and_title_case(spark):
 
 
 def test_spelling_table_restores_accents(spark):
-    # Made-up city spellings as a location table might hold them.
-    names = spark.createDataFrame([("São Paulo",), ("São Paulo",), ("sao paulo",), (" SÃO PAULO ",), ("Rio",)], "city string")
-    spellings = display.derive_spellings(names, "city")
-    table = spark.createDataFrame([("SAO PAULO", "sp", "Lamp SHADE"), ("rio de janeiro", "rj", "X")], "city string, state string, description string")
+    spellings = spark.createDataFrame([("SAO PAULO", "São Paulo"), ("santos", "santos")], "typed string, best string")
+    table = spark.createDataFrame([("SAO PAULO", "sp", "Lamp SHADE"), ("rio de janeiro", "rj", "X"), (None, None, None)], "city string, state string, description string")
     out = display.display_table(table, title_columns=["state"], lower_columns=["description"], spellings=spellings, spelled_columns=["city"])
     assert out.columns == ["City", "State", "Description"]
-    assert [tuple(r) for r in out.collect()] == [("São Paulo", "Sp", "lamp shade"), ("Rio de Janeiro", "Rj", "x")]
+    assert {tuple(r) for r in out.collect()} == {("São Paulo", "Sp", "lamp shade"), ("Rio de Janeiro", "Rj", "x"), (None, None, None)}
