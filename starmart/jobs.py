@@ -25,7 +25,7 @@ from starmart.plans.star_build import build_star, overwrite_table
 from starmart.plans.histories import read_histories, update_histories
 from starmart.plans.star_refresh import last_sync, publish_star, refresh_star
 from starmart.plans.warehouse import Warehouse, run_reports
-from starmart.session import work_dir
+from starmart.session import checkpoint_root, work_dir
 from starmart.sinks.releases import ReleaseStore
 from starmart.sinks.tables import TableStore
 from starmart.sources import files
@@ -375,8 +375,9 @@ def delivery_by_state_pair(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staging_relationships(s: Star) -> list[Relationship]:
-    o, c, p, se = s.fact_order_versions, s.current_customers, s.current_products, s.current_sellers
-    g, t, i, pay, r = s.current_geolocation, s.live_translation, s.live_items, s.live_payments, s.scored_reviews
+    # The fact has the keys of every live item, and the two dimensions those of every current row.
+    o, c, p, se = s.fact_order_versions, s.dim_customers, s.current_products, s.dim_sellers
+    g, t, i, pay, r = s.current_geolocation, s.live_translation, s.fact_orders, s.live_payments, s.scored_reviews
     return [
         Relationship("orders.customer_id", o, "customer_id", c, "customer_id"),
         Relationship("items.order_id", i, "order_id", o, "order_id"),
@@ -406,7 +407,8 @@ def _star_relationships(s: Star, named_by: str) -> list[Relationship]:
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan and NULL-key counts of every declared relationship."""
-    s = _star(spark, folder)
+    checkpoint_root(spark)
+    s = _star(spark, folder).share("fact_order_versions", "current_products", "current_geolocation")
     return quality.referential_integrity(_staging_relationships(s) + _star_relationships(s, "child"))
 
 

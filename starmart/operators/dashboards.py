@@ -17,11 +17,6 @@ from starmart.operators import measures as m
 from starmart.operators.star import with_purchase_calendar
 
 
-def _on_time_rate(on_time: str = "is_on_time", delivered: str = "is_delivered"):
-    """On-time items over delivered items; NULL when nothing was delivered."""
-    return safe_ratio(F.sum(on_time), F.sum(delivered))
-
-
 def executive_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row of headline KPIs, with on-time rate over delivered item rows."""
     names = [
@@ -33,11 +28,9 @@ def executive_summary(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
         "total_sellers",
         "average_review_score",
     ]
-    kpis = fact.agg(*m.fact_measures([n for n in names if n != "total_customers"]), _on_time_rate().alias("on_time_rate"))
+    kpis = m.measure(fact, [*[n for n in names if n != "total_customers"], "on_time_rate"])
     people = dim_customers.agg(F.count_distinct("customer_unique_id").alias("total_customers"))
-    # Two single-row aggregates paired on a constant key.
-    joined = kpis.withColumn("_one", F.lit(1)).join(people.withColumn("_one", F.lit(1)), "_one")
-    return joined.select(*names, "on_time_rate")
+    return m.beside(kpis, people, ()).select(*names, "on_time_rate")
 
 
 def revenue_growth(fact: DataFrame, bounds: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -85,22 +78,20 @@ def product_profitability(fact: DataFrame, dim_products: DataFrame) -> DataFrame
     """Revenue, cost, freight, profit and margin per English category.
 
     A row counts once for each distinct category its product has; unknown
-    products and NULL categories form the NULL category.
+    products and NULL categories form the NULL category. The fact is summed per
+    product before it meets the categories.
     """
     pairs = dim_products.select("product_id", "product_category_name_english").distinct()
-    f = fact.join(pairs, "product_id", "left")
-    return f.groupBy("product_category_name_english").agg(
-        *m.fact_measures(["total_order_items", "total_revenue", "total_cost", "freight_cost", "total_profit", "profit_margin"])
-    )
+    names = ["total_order_items", "total_revenue", "total_cost", "freight_cost", "total_profit", "profit_margin"]
+    per_product = fact.groupBy("product_id").agg(*m.partial_sums()).join(pairs, "product_id", "left")
+    return per_product.groupBy("product_category_name_english").agg(*[m.FACT_MEASURES[n]().alias(n) for n in names])
 
 
 def seller_performance(fact: DataFrame, dim_sellers: DataFrame) -> DataFrame:
     """Per seller in the fact: orders, items, revenue, rating and on-time rate,
     aggregated before the seller's location is attached."""
-    per_seller = fact.groupBy("seller_id").agg(
-        *m.fact_measures(["total_orders", "total_order_items", "total_revenue", "average_review_score"]),
-        _on_time_rate().alias("on_time_rate"),
-    )
+    names = ["total_orders", "total_order_items", "total_revenue", "average_review_score", "on_time_rate"]
+    per_seller = m.measure(fact, names, by=["seller_id"])
     sellers = dim_sellers.select("seller_id", "seller_city", "seller_state")
     return per_seller.join(sellers, "seller_id", "left").select(
         "seller_id",

@@ -1,9 +1,8 @@
 """Dashboard measures: named aggregates evaluated at any grain.
 
-A measure is a function returning an aggregate ``Column`` over fact rows, so
-any set of them runs as one ``groupBy().agg()``; Catalyst shares the scan and
-combines partial aggregates map-side. Distinct counts and means are always
-computed from fact rows of the group, never rolled up from a finer grain.
+Fact rows are summed per order of a group first, and a measure is an aggregate
+``Column`` over those sums, so any set of them runs as one ``groupBy().agg()``.
+Distinct counts and means are always those of the group's own fact rows.
 
 ``total_customers`` counts people in the customer dimension, buyers or not,
 so it is aggregated from the dimension on its own and joined back on the
@@ -19,7 +18,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.money import MONEY_SUM, margin
+from starmart.functions.money import MONEY_SUM, margin, safe_ratio
 from starmart.operators.star import with_purchase_calendar
 
 
@@ -27,28 +26,48 @@ def _sum_money(column: str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0)).cast(MONEY_SUM)
 
 
-def _distinct_orders_where(condition: Column) -> Column:
-    return F.count_distinct(F.when(condition, F.col("order_id")))
+def _sum_whole(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("long")
 
 
-# Fact measures by name. Sums over nothing are 0, means over nothing NULL.
+_SUMMED = ("total_payment_value", "total_item_amount", "profit", "item_freight_value", "avg_review_score", "delivery_days", "is_on_time", "is_delivered")
+
+
+def partial_sums() -> list[Column]:
+    """What all measures but the distinct counts of sellers and products need to know about some rows of the fact."""
+    return [
+        F.count(F.lit(1)).alias("item_rows"),
+        F.max(F.col("is_delivered") == 1).alias("delivered"),
+        F.max(F.col("is_delivered") == 0).alias("pending"),
+        F.count("avg_review_score").alias("scored_rows"),
+        F.count("delivery_days").alias("timed_rows"),
+        *[F.sum(c).alias(c) for c in _SUMMED],
+    ]
+
+
+def _orders_where(condition: str) -> Column:
+    return F.count_if(F.col(condition) & F.col("order_id").isNotNull())
+
+
+# Fact measures by name, over rows of ``partial_sums``; those that count orders need one such row per order.
+# Sums over nothing are 0, means over nothing NULL.
 FACT_MEASURES: dict[str, Callable[[], Column]] = {
-    "total_orders": lambda: F.count_distinct("order_id"),
-    "total_order_items": lambda: F.count(F.lit(1)),
-    "delivered_orders": lambda: _distinct_orders_where(F.col("is_delivered") == 1),
+    "total_orders": lambda: F.count("order_id"),
+    "total_order_items": lambda: _sum_whole("item_rows"),
+    "delivered_orders": lambda: _orders_where("delivered"),
     "total_revenue": lambda: _sum_money("total_payment_value"),
     "total_cost": lambda: _sum_money("total_item_amount"),
     "total_profit": lambda: _sum_money("profit"),
     "profit_margin": lambda: margin(F.sum("profit"), F.sum("total_payment_value")),
     "freight_cost": lambda: _sum_money("item_freight_value"),
-    "total_sellers": lambda: F.count_distinct("seller_id"),
-    "total_products": lambda: F.count_distinct("product_id"),
-    "average_review_score": lambda: F.avg("avg_review_score"),
-    "average_delivery_days": lambda: F.avg("delivery_days"),
-    "orders_not_yet_delivered": lambda: _distinct_orders_where(F.col("is_delivered") == 0),
-    "on_time_delivery_count": lambda: F.coalesce(F.sum("is_on_time"), F.lit(0)).cast("long"),
+    "average_review_score": lambda: F.try_divide(F.sum("avg_review_score"), F.sum("scored_rows")),
+    "average_delivery_days": lambda: F.try_divide(F.sum("delivery_days").cast("double"), F.sum("timed_rows")),
+    "orders_not_yet_delivered": lambda: _orders_where("pending"),
+    "on_time_delivery_count": lambda: _sum_whole("is_on_time"),
     "total_payment_value": lambda: _sum_money("total_payment_value"),
+    "on_time_rate": lambda: safe_ratio(F.sum("is_on_time"), F.sum("is_delivered")),
 }
+DISTINCT_MEASURES = {"total_sellers": "seller_id", "total_products": "product_id"}
 CUSTOMER_MEASURES = ("total_customers",)
 ALL_MEASURES = (
     "total_orders",
@@ -87,8 +106,35 @@ EMPTY_VALUE = {
 }
 
 
-def fact_measures(names: Sequence[str]) -> list[Column]:
-    return [FACT_MEASURES[n]().alias(n) for n in names]
+def beside(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Two aggregates over the same groups as one: NULL groups match, and without ``by`` each is a single row."""
+    if not by:
+        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    named = right.withColumnsRenamed({c: f"_{c}" for c in by})
+    matching = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+    return left.join(named, matching, "left").drop(*[f"_{c}" for c in by])
+
+
+def distinct_count(rows: DataFrame, column: str, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """``name``: the distinct values of ``column`` per group, NULL not counted.
+
+    The only columns read are ``by`` and ``column``, so a lookup that supplied others is not joined.
+    """
+    return rows.select(*by, column).distinct().groupBy(*by).agg(F.count(column).alias(name))
+
+
+def measure(rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Fact measures per group of fact rows.
+
+    Rows are summed per order first, which turns distinct counts of orders into plain ones. Sellers and products are
+    counted apart. So no row is copied for each distinct count.
+    """
+    per_order = rows.groupBy(*by, *(["order_id"] if "order_id" not in by else [])).agg(*partial_sums())
+    out = per_order.groupBy(*by).agg(F.sum("item_rows").alias("_rows"), *[FACT_MEASURES[n]().alias(n) for n in names if n in FACT_MEASURES]).drop("_rows")
+    for name in names:
+        if name in DISTINCT_MEASURES:
+            out = beside(out, distinct_count(rows, DISTINCT_MEASURES[name], name, by), by)
+    return out.select(*by, *names)
 
 
 def headline_measures(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -147,8 +193,8 @@ def sliced_measures(
     for condition in (where, customers_where):
         if condition is not None:
             f = f.where(condition)
-    fact_names = [m for m in measures if m in FACT_MEASURES]
-    result = f.groupBy(*by).agg(*fact_measures(fact_names)) if fact_names else None
+    fact_names = [m for m in measures if m not in CUSTOMER_MEASURES]
+    result = measure(f, fact_names, by) if fact_names else None
     if "total_customers" in measures:
         people = _customer_counts(dim_customers, by, customers_where)
         if result is None:
@@ -163,8 +209,7 @@ def sliced_measures(
                 F.coalesce(F.col("total_customers"), F.lit(0)).alias("total_customers"),
             )
         else:
-            # Both sides are single global rows; pair them on a constant key.
-            result = result.withColumn("_one", F.lit(1)).join(people.withColumn("_one", F.lit(1)), "_one").drop("_one")
+            result = beside(result, people, ())
     return result.select(*by, *measures)
 
 

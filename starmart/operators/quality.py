@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,29 +28,22 @@ class Relationship:
     parent_column: str
 
 
-def _grouped(relationships: Sequence[Relationship], side: str) -> list[tuple[DataFrame, list[tuple[str, str]]]]:
-    """Relationships grouped by their child (or parent) DataFrame: (df, [(name, column)])."""
-    groups: dict[int, tuple[DataFrame, list[tuple[str, str]]]] = {}
-    for rel in relationships:
-        df, col = (rel.child, rel.child_column) if side == "child" else (rel.parent, rel.parent_column)
-        groups.setdefault(id(df), (df, []))[1].append((rel.name, col))
-    return list(groups.values())
+def _key_counts(relationships: Sequence[Relationship]) -> DataFrame:
+    """Per relationship ``_rel`` and key ``_k``: how many ``_children`` and ``_parents`` have it.
 
-
-def _keys_by_relationship(relationships: Sequence[Relationship], side: str) -> DataFrame:
-    """Rows ``(_rel, _k)``: every row's key for every relationship it takes part in.
-
-    Each DataFrame is read once however many relationships use it; its keys
-    are exploded into one row per relationship. Keys compare as text.
+    Each DataFrame is read once, however many relationships use it and on whichever side: its keys are exploded
+    into one row per use. Keys compare as text.
     """
+    uses: dict[int, tuple[DataFrame, list[tuple[str, str, bool]]]] = {}
+    for r in relationships:
+        for df, column, child in ((r.child, r.child_column, True), (r.parent, r.parent_column, False)):
+            uses.setdefault(id(df), (df, []))[1].append((r.name, column, child))
     parts = []
-    for df, pairs in _grouped(relationships, side):
-        pairs_col = F.array(*[F.struct(F.lit(n).alias("_rel"), F.col(c).cast("string").alias("_k")) for n, c in pairs])
-        parts.append(df.select(F.explode(pairs_col).alias("_e")).select("_e._rel", "_e._k"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for df, keys in uses.values():
+        named = [F.struct(F.lit(n).alias("_rel"), F.col(c).cast("string").alias("_k"), F.lit(child).alias("_child")) for n, c, child in keys]
+        parts.append(df.select(F.explode(F.array(*named)).alias("_e")).select("_e.*"))
+    every = reduce(DataFrame.union, parts)
+    return every.groupBy("_rel", "_k").agg(F.count_if("_child").alias("_children"), F.count_if(~F.col("_child")).alias("_parents"))
 
 
 def _all_relationships(spark, relationships: Sequence[Relationship]) -> DataFrame:
@@ -60,19 +54,14 @@ def referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship: child rows, rows with a NULL key, and orphans (a
     non-NULL key no parent row has; exact match).
 
-    All relationships run as one plan: child keys are counted per
-    (relationship, key), combined map-side, and meet the distinct parent keys
-    in a single join.
+    All relationships run as one plan: the keys of both sides are counted together
+    per relationship and key, combined map-side.
     """
-    counts = _keys_by_relationship(relationships, "child").groupBy("_rel", "_k").agg(F.count(F.lit(1)).alias("_n"))
-    parents = (
-        _keys_by_relationship(relationships, "parent").where(F.col("_k").isNotNull()).distinct().withColumn("_found", F.lit(True))
-    )
-    matched = counts.join(parents, ["_rel", "_k"], "left")
-    per_rel = matched.groupBy("_rel").agg(
-        F.sum("_n").alias("child_rows"),
-        F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("null_keys"),
-        F.sum(F.when(F.col("_k").isNotNull() & F.col("_found").isNull(), F.col("_n"))).alias("orphan_rows"),
+    n, known = F.col("_children"), F.col("_k").isNotNull()
+    per_rel = _key_counts(relationships).groupBy("_rel").agg(
+        F.sum(n).alias("child_rows"),
+        F.sum(F.when(~known, n)).alias("null_keys"),
+        F.sum(F.when(known & (F.col("_parents") == 0), n)).alias("orphan_rows"),
     )
     names = _all_relationships(relationships[0].child.sparkSession, relationships)
     return names.join(per_rel, "_rel", "left").select(
@@ -84,20 +73,12 @@ def referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
 def relationship_cardinality(relationships: Sequence[Relationship]) -> DataFrame:
     """Per star relationship, named by the dimension: dimension keys repeated
     in it, dimension keys the fact never uses, and the most fact rows on one
-    existing key. Both sides are counted per (relationship, key) before they
-    meet, and the fact is read once for all relationships."""
-    fact = (
-        _keys_by_relationship(relationships, "child")
-        .where(F.col("_k").isNotNull())
-        .groupBy("_rel", "_k")
-        .agg(F.count(F.lit(1)).alias("_f"))
-    )
-    dim = _keys_by_relationship(relationships, "parent").groupBy("_rel", "_k").agg(F.count(F.lit(1)).alias("_d"))
-    both = dim.join(fact, ["_rel", "_k"], "left")
-    per_rel = both.groupBy("_rel").agg(
-        F.count_if(F.col("_d") > 1).alias("duplicate_keys"),
-        F.count_if(F.col("_f").isNull() & F.col("_k").isNotNull()).alias("unused_keys"),
-        F.max(F.when(F.col("_k").isNotNull(), F.col("_f"))).alias("max_children"),
+    existing key. Both sides are counted per relationship and key in one go."""
+    exists = F.col("_k").isNotNull() & (F.col("_parents") > 0)
+    per_rel = _key_counts(relationships).groupBy("_rel").agg(
+        F.count_if(F.col("_parents") > 1).alias("duplicate_keys"),
+        F.count_if(exists & (F.col("_children") == 0)).alias("unused_keys"),
+        F.max(F.when(exists, F.col("_children"))).alias("max_children"),
     )
     names = _all_relationships(relationships[0].child.sparkSession, relationships)
     return names.join(per_rel, "_rel", "left").select(

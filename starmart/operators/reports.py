@@ -22,6 +22,7 @@ from starmart.functions.money import (
     safe_ratio,
     score_parts,
 )
+from starmart.operators.measures import beside, distinct_count
 from starmart.operators.star import DELAYED, ON_TIME, PENDING, translate_categories, with_purchase_calendar
 from starmart.session import checkpoint_root
 
@@ -51,17 +52,17 @@ def monthly_revenue(fact: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def fact_statistics(fact: DataFrame) -> DataFrame:
     """One row: rows, distinct keys, delivered and on-time item rows, revenue and profit."""
-    return fact.agg(
+    out = fact.agg(
         F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("order_id").alias("unique_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("seller_id").alias("unique_sellers"),
         F.coalesce(F.sum("is_delivered"), F.lit(0)).cast("long").alias("delivered_orders"),
         F.coalesce(F.sum("is_on_time"), F.lit(0)).cast("long").alias("on_time_deliveries"),
         round_money(F.sum("total_payment_value")).alias("total_revenue"),
         round_money(F.sum("profit")).alias("total_profit"),
     )
+    distinct = {"unique_orders": "order_id", "unique_customers": "customer_id", "unique_products": "product_id", "unique_sellers": "seller_id"}
+    for name, column in distinct.items():
+        out = beside(out, distinct_count(fact, column, name), ())
+    return out.select("total_rows", *distinct, "delivered_orders", "on_time_deliveries", "total_revenue", "total_profit")
 
 
 def null_profile(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -167,17 +168,19 @@ def revenue_by_location(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
 
 def most_reviewed_products(fact: DataFrame, dim_products: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products by number of reviews, with purchases, rating, revenue
-    and mean payment. The product join repeats rows of repeated products."""
-    p = dim_products.select("product_id", "product_category_name_english")
-    f = fact.where(F.col("total_reviews") > 0).join(p, "product_id", "inner")
-    agg = f.groupBy("product_id", "product_category_name_english").agg(
+    and mean payment. A product that the dimension repeats with one category has its
+    rows repeated, too. The fact is summed per product before it meets the products."""
+    p = dim_products.groupBy("product_id", "product_category_name_english").agg(F.count(F.lit(1)).alias("_times"))
+    per_product = fact.where(F.col("total_reviews") > 0).groupBy("product_id").agg(
         F.count_distinct("order_id").alias("times_purchased"),
-        F.sum("total_reviews").alias("total_reviews"),
+        F.sum("total_reviews").alias("_reviews"),
         F.sum(score_parts(F.col("avg_review_score"))).alias("_score"),
         F.count("avg_review_score").alias("_scored_rows"),
-        F.sum("total_payment_value").alias("_revenue"),
+        F.sum("total_payment_value").alias("_paid"),
         F.count("total_payment_value").alias("_paid_rows"),
     )
+    repeated = {"total_reviews": F.col("_reviews") * F.col("_times"), "_revenue": F.col("_paid") * F.col("_times")}
+    agg = per_product.join(p, "product_id").withColumns(repeated)
     return (
         agg.select(
             "product_id",
@@ -186,7 +189,7 @@ def most_reviewed_products(fact: DataFrame, dim_products: DataFrame, k: int = 10
             "total_reviews",
             round_score_mean(F.col("_score"), F.col("_scored_rows")).alias("avg_rating"),
             round_money(F.col("_revenue")).alias("total_revenue"),
-            round_money_mean(F.col("_revenue"), F.col("_paid_rows")).alias("avg_price"),
+            round_money_mean(F.col("_paid"), F.col("_paid_rows")).alias("avg_price"),
         )
         .orderBy(
             F.desc_nulls_last("total_reviews"),

@@ -64,3 +64,33 @@ def test_calendar_is_attached_without_shuffling_the_fact(spark):
     plan = plan_text(jobs.monthly_revenue(spark, data_dir("sf0.01")))
     assert "BroadcastNestedLoopJoin" in plan
     assert "Window" not in plan
+
+
+def scans(df, table: str) -> int:
+    """How often the finished plan reads a table; a reused stage counts once."""
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and f"/{table}.parquet" in line for line in final.splitlines())
+
+
+@pytest.mark.parametrize("name", ["headline_measures", "fact_statistics", "executive_summary"])
+def test_distinct_counts_copy_no_rows(spark, name):
+    assert "Expand" not in plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def test_monthly_revenue_reads_the_order_log_once(spark):
+    assert scans(jobs.monthly_revenue(spark, data_dir("sf0.001")), "stg_orders") == 1
+
+
+def test_integrity_checks_read_each_log_once(spark):
+    df = jobs.referential_integrity(spark, data_dir("sf0.001"))
+    # Orders, products and locations are deduplicated beforehand and not read again.
+    wanted = {"stg_order_items": 1, "stg_payments": 1, "stg_reviews": 1, "stg_customers": 1, "stg_sellers": 1, "stg_orders": 0, "stg_products": 0}
+    assert {t: scans(df, t) for t in wanted} == wanted
+
+
+@pytest.mark.parametrize("name", ["product_profitability", "most_reviewed_products"])
+def test_fact_rows_are_summed_per_product_before_they_meet_products(spark, name):
+    lines = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
+    join = next(i for i, line in enumerate(lines) if "Join" in line and "product_id" in line)
+    assert "HashAggregate(keys=[product_id" in "".join(lines[join + 1 : join + 5]) or "SortAggregate(key=[product_id" in "".join(lines[join + 1 : join + 5])
