@@ -181,9 +181,14 @@ def _has_letter(column: pa.Array, words: Words) -> np.ndarray:
 
 
 def with_language(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """The documents whose text has a letter, whether or not they have an id, with their language as ``lang_pred``."""
-    found = identify(documents, train(labelled(documents), ranks_file), documents.columns)
-    return found.where("has_letter").drop("score", "has_letter")
+    """The documents whose text has a letter, whether or not they have an id, with their language as ``lang_pred``.
+
+    Other columns may have any name; one called ``lang_pred`` is replaced.
+    """
+    carried = {c: f"carried_{i}" for i, c in enumerate(documents.columns) if c != "text"}
+    found = identify(documents.withColumnsRenamed(carried), train(labelled(documents), ranks_file), [carried.get(c, c) for c in documents.columns])
+    own = [F.col(carried.get(c, c)).alias(c) for c in documents.columns if c != "lang_pred"]
+    return found.where("has_letter").select(*own, "lang_pred")
 
 
 def predict_languages(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.graph import connected_components, labels
+from starmart.llm.packed import PACKED, dealt, pack, unpack
+from starmart.llm.packed import buckets as in_buckets
 from starmart.llm.tables import stored
 from starmart.llm.text import Words, binary_rows, mix, slices
 
@@ -121,6 +123,8 @@ def _part_keys(grams: np.ndarray, owner: np.ndarray, parts: np.ndarray, level: n
             break
         grams, owner = grams[again], owner[again]
         parts = np.where(lacking, parts, 0)
+    else:
+        raise RuntimeError("a set could not be cut into parts of which few enough are empty")
     return np.concatenate(keys), np.concatenate(owners)
 
 
@@ -158,12 +162,47 @@ def _meeting_points(k: int, like: Similarity):
     return run
 
 
-def _explode_keys(batches):
-    for batch in batches:
-        keys = batch.column("keys")
-        sizes = np.diff(np.frombuffer(keys.cast(pa.large_binary()).buffers()[1], dtype=np.int64)[keys.offset : keys.offset + len(keys) + 1]) // 8 if len(keys) else np.zeros(0, dtype=np.int64)
-        flat = np.frombuffer(b"".join(keys.to_pylist()), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("doc_id").to_numpy(), sizes), pa.int64()), pa.array(flat)], names=["doc_id", "key"])
+_POINT = (6, 8)  # bytes of the key (the bucket has some more bits of it) and of the document
+
+
+def _meetings(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys with the first document at each, and the other documents, each with the first one it has met, once."""
+    order = np.lexsort((doc, key))
+    key, doc = key[order], doc[order]
+    opens = np.append(True, key[1:] != key[:-1])[: len(key)]
+    first = doc[np.maximum.accumulate(np.where(opens, np.arange(len(key)), 0))]
+    later, met = doc[doc != first], first[doc != first]
+    order = np.lexsort((met, later))
+    later, met = later[order], met[order]
+    new = np.append(True, (later[1:] != later[:-1]) | (met[1:] != met[:-1]))[: len(later)]
+    return key[opens], doc[opens], later[new], met[new]
+
+
+def _dealt_points(buckets: int):
+    """The meeting points of each document, dealt out by their keys.
+
+    Documents that meet within a batch are tied there and then: one of them goes on with the key, and the tie with
+    any other is passed on as a meeting point of these two. So a key that very many documents have stays small.
+    """
+
+    def run(batches):
+        for batch in batches:
+            keys = [np.frombuffer(k, dtype=np.uint64) for k in batch.column("keys").to_pylist()]
+            doc = np.repeat(batch.column("doc_id").to_numpy(), [len(k) for k in keys])
+            key, doc, later, met = _meetings(np.concatenate([*keys, np.zeros(0, dtype=np.uint64)]), doc)
+            ends = np.unique(met)
+            own = lambda d: mix(d.astype(np.uint64) + np.uint64(0x5851F42D4C957F2D))
+            key, doc = np.concatenate([key, own(ends), own(met)]), np.concatenate([doc, ends, later])
+            yield pack(((key & np.uint64(0xFFFF)) % np.uint64(buckets)).astype(np.int32), list(zip((key >> np.uint64(16), doc), _POINT, strict=True)))
+
+    return run
+
+
+def _ties(batches):
+    """Each document with the first one at each of its meeting points."""
+    for rows in in_buckets(batches):
+        _, _, later, met = _meetings(*unpack(rows, _POINT))
+        yield pa.RecordBatch.from_arrays([pa.array(later), pa.array(met)], names=["a", "b"])
 
 
 def scan_lists(grams: np.ndarray, first: np.ndarray, like: Similarity) -> np.ndarray:
@@ -236,19 +275,18 @@ def join_near_duplicates(documents: DataFrame, shingle_words: int = 3, percent:
     equal = some.select("doc_id", "n_shingles", "set_hash").join(firsts, ["n_shingles", "set_hash"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     equal = stored(equal.where("a <> b"), "equal_sets")
 
-    points = some.select("doc_id", "keys").mapInArrow(_explode_keys, "doc_id long, key long")
-    met = points.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b < last").select("key", "b")
-    # This join and the one with the texts are merged at every size: neither side has a bound.
-    ties = points.join(met.hint("merge"), "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    groups = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = some.select("doc_id", "keys").mapInArrow(_dealt_points(16 * groups), PACKED)
+    ties = dealt(points, groups).mapInArrow(_ties, "a long, b long")
     worlds = connected_components(ties).join(equal, F.col("id") == F.col("a"), "left_anti")
 
     members = stored(worlds.join(some.select("doc_id", "n_shingles"), F.col("id") == F.col("doc_id")).select("doc_id", "component", "n_shingles"), "worlds")
     sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / BLOCK_GRAMS).cast("int").alias("blocks")).where("n > 1")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, "component").select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    blocks = members.join(sizes, "component").select("doc_id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    blocks = blocks.select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     world = ["component", "i", "j"]
-    rows = documents.join(dealt.hint("merge"), "doc_id").select(*world, "doc_id", "text").repartition(*world).sortWithinPartitions(*world)
+    rows = documents.join(blocks.hint("merge"), "doc_id").select(*world, "doc_id", "text").repartition(*world).sortWithinPartitions(*world)
     links = rows.mapInArrow(_compare_worlds(shingle_words, like), "a long, b long")
 
     found = connected_components(links.union(equal))
