@@ -9,7 +9,6 @@ over its words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,7 +24,9 @@ from starmart.llm.text import NOT_ALPHANUMERIC, Remembered, Words, hashes, mix,
 UNDETERMINED = "und"
 #: Labelled texts per language that the probabilities are learned from, about.
 TEXTS_PER_LANGUAGE = 4000
-LONGEST_PIECE = 16
+#: Longer words, such as texts without blanks, are scored one by one, this many bytes times languages at once.
+LONG_WORD = 512
+_AT_ONCE = 1 << 17
 _NOT_LETTERS = NOT_ALPHANUMERIC.copy()
 _NOT_LETTERS[48:58] = True
 _scorers: dict[int, Remembered] = {}
@@ -90,22 +91,62 @@ def train(examples: DataFrame, ranks_file: str | None = None, texts_per_language
 def word_scores(model: LanguageModel):
     """A function from words to their log probabilities in each language, over all segmentations."""
     names = np.array(sorted(model.pieces, key=model.pieces.get), dtype=object)
+    # Words hold no separators but the blank before them, so other pieces cannot occur.
+    names = names[[not _NOT_LETTERS[np.frombuffer(x[x[:1] == b" " :], dtype=np.uint8)].any() for x in names]]
     sizes = np.fromiter(map(len, names), dtype=np.int64)
-    short = sizes <= LONGEST_PIECE
-    ids = np.fromiter((model.pieces[x] for x in names), dtype=np.int64)[short]
-    keys = hashes(np.frombuffer(b"".join(names[short]), dtype=np.uint8), sizes[short])
+    longest = int(sizes.max())
+    ids = np.fromiter((model.pieces[x] for x in names), dtype=np.int64)
+    keys = hashes(np.frombuffer(b"".join(names), dtype=np.uint8), sizes)
     order = np.argsort(keys)
     keys, probability = keys[order], np.vstack([model.probability[ids[order]], np.zeros(len(model.languages))])
-    power = powers(LONGEST_PIECE)
+    power = powers(2)
+
+    def piece(value: np.ndarray, size: int) -> np.ndarray:
+        """The probabilities of the pieces with these polynomials and this size; unknown ones have 0."""
+        key = mix(value + np.uint64(size))
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return probability[np.where(keys[at] == key, at, len(keys))]
+
+    def score_long(word: bytes) -> np.ndarray:
+        """The same sum for one long word: its pieces are looked up for many places at once, then summed along it."""
+        n = len(model.languages)
+        data = np.concatenate([np.zeros(longest, dtype=np.uint64), np.frombuffer(word, dtype=np.uint8) + np.uint64(1)])
+        prefix, scale = np.zeros((longest, n)), np.zeros(n)
+        prefix[-1] = 1
+        step = max(1, _AT_ONCE // n)
+        for start in range(longest, len(data), step):
+            end = np.arange(start, min(start + step, len(data)))
+            ending = np.zeros((len(end), longest, n))
+            value = np.zeros(len(end), dtype=np.uint64)
+            for size in range(1, longest + 1):
+                value = value * power[1] + data[end + 1 - size]
+                ending[:, longest - size] = piece(value, size)
+            room = np.concatenate([prefix, np.zeros((len(end), n))])
+            for i in range(len(end)):
+                room[i + longest] = np.einsum("sl,sl->l", room[i : i + longest], ending[i])
+                if i % 8 == 7:
+                    recent = room[i + 1 : i + 1 + longest]
+                    most = recent.max(axis=0)
+                    recent /= most
+                    scale += np.log(most)
+            prefix = room[-longest:]
+        return np.log(prefix[-1]) + scale
 
     def score(words: list[bytes]) -> list[np.ndarray]:
+        out = [score_long(w) if len(w) > LONG_WORD else None for w in words]
+        short = [i for i, x in enumerate(out) if x is None]
+        for i, x in zip(short, score_short([words[i] for i in short]) if short else [], strict=True):
+            out[i] = x
+        return out
+
+    def score_short(words: list[bytes]) -> list[np.ndarray]:
         length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         order = np.argsort(-length, kind="stable")
-        data = np.frombuffer(b"".join(words) + bytes(LONGEST_PIECE), dtype=np.uint8) + np.uint64(1)
+        data = np.frombuffer(b"".join(words) + bytes(longest), dtype=np.uint8) + np.uint64(1)
         begin = (np.cumsum(length) - length)[order]
         length = length[order]
         # The probabilities of the last few prefixes, as fractions of a scale that is kept apart: products get very small.
-        recent = np.zeros((LONGEST_PIECE + 1, len(words), len(model.languages)))
+        recent = np.zeros((longest + 1, len(words), len(model.languages)))
         recent[0] = 1
         scale = np.zeros(recent.shape[1:])
         out = np.zeros(recent.shape[1:])
@@ -113,12 +154,10 @@ def word_scores(model: LanguageModel):
             on = int(np.searchsorted(-length, -end, "right"))  # words at least this long
             total = np.zeros((on, len(model.languages)))
             value = np.zeros(on, dtype=np.uint64)
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
+            for size in range(1, min(end, longest) + 1):
                 # The bytes of the piece that ends here, as a polynomial with its first byte lowest.
                 value = value * power[1] + data[begin[:on] + end - size]
-                key = mix(value + np.uint64(size))
-                at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-                total += recent[(end - size) % len(recent), :on] * probability[np.where(keys[at] == key, at, len(keys))]
+                total += recent[(end - size) % len(recent), :on] * piece(value, size)
             recent[end % len(recent), :on] = total
             if end % 8 == 0:
                 most = recent[:, :on].max(axis=0)
@@ -176,7 +215,7 @@ def _has_letter(column: pa.Array, words: Words) -> np.ndarray:
     plain = np.concatenate([[0], np.cumsum((words.data >= 97) & (words.data <= 122))])
     found = np.diff(plain[words.texts]) > 0
     for i in np.flatnonzero(~found & (words.counts() > 0)):
-        found[i] = re.search(r"[^\W\d_]", column[i].as_py()) is not None
+        found[i] = any(map(str.isalpha, column[i].as_py()))
     return found
 
 
@@ -192,6 +231,9 @@ def with_language(documents: DataFrame, ranks_file: str | None = None) -> DataFr
 
 
 def predict_languages(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
-    """Learn from the labelled, not held-out documents and predict all: doc_id, held_out, lang_pred and score."""
+    """Learn from the labelled, not held-out documents and predict all: doc_id, held_out, lang_pred and score.
+
+    A null text and one without a letter get ``und`` and 0. Number signs such as a half or a raised two are no letters.
+    """
     predicted = identify(documents, train(labelled(documents), ranks_file))
     return predicted.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", "score")

@@ -5,8 +5,9 @@ words stand in licence templates. A statement that follows a template gives many
 such matches at one distance between the two positions, its diagonal. Matches are
 counted per diagonal. A diagonal with a vote for every place of the template is an
 exact statement. Words added or left out shift the diagonal a little, so
-neighbouring ones are merged before the rest are judged by the share of the
-template that they cover.
+neighbouring ones are merged. The span that they cover is then verified: each place
+of the template counts once, and only where the text has it after the places before
+it. Of overlapping findings, such as those of related licences, the longest stays.
 """
 
 from __future__ import annotations
@@ -25,16 +26,33 @@ STATEMENTS = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
     "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license": "apache-2",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software": "bsd-3",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license": "epl",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
     "is licensed under the gnu general public license": "gpl",
+    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "is licensed under the gnu lesser general public license": "lgpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "is licensed under the gnu affero general public license": "agpl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "everyone is permitted to copy and distribute verbatim or modified copies of this license document": "gnu-text",
     "this work is licensed under a creative commons attribution": "cc-by",
+    "this work is licensed under a creative commons attribution sharealike 4 0 international license": "cc-by-sa",
+    "this work is licensed under a creative commons attribution noderivatives 4 0 international license": "cc-by-nd",
+    "this work is licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license": "cc-by-nc-sa",
+    "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license": "cc-by-nc-nd",
+    "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work": "cc0",
     "all rights reserved no part of this publication may be reproduced": "all-rights-reserved",
 }
 GRAM_WORDS = 3
 #: The share of a statement's places that must be found, and how far apart diagonals of one finding may lie.
 LEAST_SHARE = 0.6
 NEIGHBOURS = 3
+#: Statements that start so few words apart compete for the same text.
+OVERLAP = 5
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -56,12 +74,25 @@ def _grams(df: DataFrame, keep: list[str], position: str) -> DataFrame:
     return rows.select(*keep, (F.col("at") - _is_empty(F.col("words")[0])).alias(position), *[F.col("gram")[f"w{i}"].alias(f"w{i}") for i in range(GRAM_WORDS)])
 
 
+def _in_order(near: Column) -> Column:
+    """How many places of a template the text has one after another, given the places found on a few diagonals."""
+    places = F.flatten(F.transform(near, lambda d: F.transform(d["found"], lambda p: F.struct(p.alias("place"), (p + d["diagonal"]).alias("position")))))
+    none = F.struct(F.lit(-1).alias("place"), F.lit(-1).cast("long").alias("position"), F.lit(0).alias("n"))
+
+    def follow(last, x):
+        later = (x["place"] > last["place"]) & (x["position"] > last["position"])
+        return F.when(later, F.struct(x["place"].cast("int").alias("place"), x["position"].cast("long").alias("position"), (last["n"] + 1).alias("n"))).otherwise(last)
+
+    return F.aggregate(F.array_sort(places), none, follow, lambda last: last["n"])
+
+
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, statements: dict[str, str] | None = None) -> DataFrame:
     """Per document: n_words, n_base, first_word, last_word, base_labels, labels and score.
 
     ``n_base`` counts the places of all phrases, ``first_word`` and ``last_word`` are the smallest and largest
     of their first words, counted from 0. ``labels`` adds those of the statements. ``score`` is the largest share
-    found of a phrase or statement. A null text counts as empty. Rows with the same id and text get the same
+    found of a phrase or statement. Own ``phrases`` and ``statements`` map texts in lower case, words parted by
+    one blank, to labels; they are sent to every task. A null text counts as empty. Rows with the same id and text get the same
     result; rows with the same id and different texts are judged apart.
     """
     phrases, statements = phrases or PHRASES, statements or STATEMENTS
@@ -79,15 +110,21 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] | None = None, s
     votes = found.join(F.broadcast(known), "gram_hash").where(" and ".join(f"{w} = t{w}" for w in grams))
 
     document = ["doc_id", "text_hash"]
-    diagonals = votes.groupBy(*document, "template", "label", "exact", "places", (F.col("position") - F.col("place")).alias("diagonal"))
-    diagonals = diagonals.agg(F.count_distinct("place").alias("votes"))
+    template = [*document, "template", "label", "exact", "places"]
+    diagonals = votes.groupBy(*template, (F.col("position") - F.col("place")).alias("diagonal"))
+    diagonals = diagonals.agg(F.collect_set("place").alias("found")).withColumn("votes", F.size("found"))
     along = Window.partitionBy(*document, "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along)
     starts = (F.col("exact") | apart.isNull() | (apart > NEIGHBOURS)).cast("int")
     merged = diagonals.withColumn("starts", starts).withColumn("finding", F.sum("starts").over(along))
-    merged = merged.groupBy(*document, "template", "label", "exact", "places", "finding").agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("places"))
-    verified = merged.withColumn("share", share).where((F.col("exact") & (F.col("share") == 1)) | (~F.col("exact") & (F.col("share") >= LEAST_SHARE)))
+    # Repeated words can chain many diagonals: those beside the one with most votes make the finding.
+    best = F.first("diagonal").over(Window.partitionBy(*document, "template", "finding").orderBy(F.desc("votes"), "diagonal"))
+    merged = merged.withColumn("start", best).where(F.abs(F.col("diagonal") - F.col("start")) <= NEIGHBOURS)
+    merged = merged.groupBy(*template, "finding", "start").agg(F.collect_list(F.struct("diagonal", "found")).alias("near"))
+    exact, least = F.col("exact"), F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)
+    verified = merged.withColumn("n", _in_order(F.col("near"))).withColumn("share", F.col("n") / F.col("places")).where(F.col("share") >= least)
+    overlapping = Window.partitionBy(*document, "exact").orderBy("start").rangeBetween(-OVERLAP, OVERLAP)
+    verified = verified.withColumn("most", F.max("n").over(overlapping)).where(exact | (F.col("n") == F.col("most")))
 
     base = F.when(F.col("exact"), F.col("start"))
     joined = lambda column: F.array_join(F.array_sort(F.collect_set(column)), ",")

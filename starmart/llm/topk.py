@@ -20,27 +20,57 @@ DIGITS = 5
 #: Vectors in a block of the index, about, and queries that are scored together.
 BLOCK_ROWS = 8192
 QUERY_ROWS = 1024
-#: Quantised components beyond this size take no part: their scores may not fit a long.
+#: Vectors with a quantised component of this size or more are not indexed: each is a boundary row of every query.
 LARGEST = 1 << 27
+_DOUBLE = float(np.finfo(np.float64).max)
+_LONG = np.iinfo(np.int64)
 _AT_ONCE = 128
 
 
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and q, the components times ``scale``, rounded down; only vectors whose components are all finite and in range."""
-    x = F.transform("embedding", lambda v: F.floor(v.cast("double") * scale))
-    fit = F.forall("embedding", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v.cast("double") * scale) < LARGEST), F.lit(False)))
-    return vectors.where(F.col("embedding").isNotNull() & fit).select("vec_id", x.alias("q"))
+    """vec_id and q, the components times ``scale``, rounded down, as whole doubles.
+
+    Vectors that are null or hold null or non-finite components are left out; an empty one stays.
+    """
+
+    def down(v):
+        y = F.least(F.greatest(v.cast("double") * scale, F.lit(-_DOUBLE)), F.lit(_DOUBLE))
+        return F.when(F.abs(y) < 2.0**52, F.floor(y).cast("double")).otherwise(y)  # larger doubles are whole
+
+    finite = F.forall("embedding", lambda v: F.coalesce(~F.isnan(v) & (F.abs(v.cast("double")) <= _DOUBLE), F.lit(False)))
+    return vectors.where(F.col("embedding").isNotNull() & finite).select("vec_id", F.transform("embedding", down).alias("q"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """The lists as rows of a matrix; a shorter vector counts as if filled up with zeros."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     sizes = np.diff(column.offsets.to_numpy())
-    out = np.zeros((len(column), width), dtype=np.int64)
+    out = np.zeros((len(column), width))
     out[np.arange(width) < sizes[:, None]] = column.flatten().to_numpy()
     return out
 
 
+def _exact(rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of any size; those that do not fit a long become the nearest long."""
+    own = [int(v) for v in query]
+    scores = [sum(a * int(b) for a, b in zip(own, row, strict=True)) for row in rows]
+    return np.array([min(max(x, int(_LONG.min)), int(_LONG.max)) for x in scores], dtype=np.int64)
+
+
+def _near_rows(queries: np.ndarray, rows: np.ndarray, k: int):
+    """For each query, the rows that can be among its ``k`` best, and their exact scores."""
+    large, wide = (np.abs(m).max(axis=1, initial=0) >= LARGEST for m in (rows, queries))
+    indexed, beyond = np.flatnonzero(~large), np.flatnonzero(large)
+    x, q = rows[indexed].astype(np.int64), queries[~wide].astype(np.int64)
+    found = iter(zip(q, block_top(q, x, k), strict=True) if len(q) else ())
+    for query, is_wide in zip(queries, wide, strict=True):
+        if is_wide:
+            yield np.arange(len(rows)), _exact(rows, query)
+        else:
+            own, near = next(found)
+            yield np.concatenate([indexed[near], beyond]), np.concatenate([x[near] @ own, _exact(rows[beyond], query)])
+
+
 def _add(waiting: list[list[np.ndarray]], digit: np.ndarray, place: int) -> None:
     """Add a bitmap, worth 2^place, to sums of which each place holds up to two bitmaps.
 
@@ -132,7 +162,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner products for each query: query_id, rank, vec_id, score.
 
     Both tables have the columns of ``quantise``. A query is never its own candidate; ties go to the smaller
-    vec_id; a query with fewer candidates gets them all. Every block of queries meets every block of vectors.
+    vec_id; a query with fewer candidates gets them all. An empty vector scores 0 with every other, and a score
+    beyond the range of a long counts as the nearest long. Every block of queries meets every block of vectors.
     """
     n, m, width = vectors.select(F.count("*"), F.lit(0), F.max(F.size("q"))).first()
     m = queries.count()
@@ -144,12 +175,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
         ids, own = rows.column("vec_id").to_numpy(), asked.column("vec_id").to_numpy()
-        q, x = (_matrix(t.column("q"), width) for t in (asked, rows)) if asked.num_rows and rows.num_rows else (np.zeros((0, 1), dtype=np.int64),) * 2
         out = []
-        for i, near in enumerate(block_top(q, x, k + 1) if len(q) else []):  # one more: the query itself may be there
-            near = near[ids[near] != own[i]]
-            score = x[near] @ q[i]
-            best = np.lexsort((ids[near], -score))[:k]
+        if asked.num_rows and rows.num_rows:
+            q, x = (_matrix(t.column("q"), width) for t in (asked, rows))
+            found = _near_rows(q, x, k + 1)  # one more: the query itself may be there
+        else:
+            found = ()
+        for i, (near, score) in enumerate(found):
+            others = ids[near] != own[i]
+            near, score = near[others], score[others]
+            best = np.lexsort((ids[near], ~score))[:k]  # the complement of the least long exists, its negative does not
             out.append((np.full(len(best), own[i]), ids[near][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] or [np.zeros(0, dtype=np.int64)] * 3
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
