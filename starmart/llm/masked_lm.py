@@ -28,8 +28,8 @@ HIDDEN = 24
 ROUNDS = 3
 #: The shares of so many words are given to every task; those of rarer words are joined.
 KNOWN = 1 << 16
-STEP = 0.05
-_BATCH = 1024
+STEP = 0.12
+_BATCH = 2048
 #: A class is predicted in two steps: its group, then its place among the group's classes.
 GROUPS = 16
 _SHAPES = ((len(SIDES), CLASSES, HIDDEN), (HIDDEN, GROUPS), (GROUPS,), (GROUPS, HIDDEN, GROUPS), (GROUPS, GROUPS))
@@ -59,7 +59,7 @@ def _sequence(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts' classes with two of class 0 around each text, where the words lie in that sequence, and each text's first word."""
     own, first = flat(column)
     place = np.arange(len(own)) + 2 * (np.repeat(np.arange(len(column)), np.diff(first)) + 1)
-    out = np.zeros(len(own) + 2 * len(column) + 4, dtype=np.int64)
+    out = np.zeros(len(own) + 2 * len(column) + 4, dtype=np.uint8)
     out[place] = own
     return out, place, first
 
@@ -110,9 +110,9 @@ def _improve(model: list[np.ndarray], squares: list[np.ndarray], around: np.ndar
     back = group @ model[1].T + np.concatenate([member[part] @ model[3][g].T for g, part in enumerate(parts)])
     back *= 1 - hidden**2
     # Each side's gradient is summed per class; one sort brings the equal ones of all sides together.
-    place = (around + CLASSES * np.arange(len(SIDES))).T.ravel()
+    place = (around.T + CLASSES * np.arange(len(SIDES), dtype=np.uint16)[:, None]).ravel()
     order = np.argsort(place, kind="stable")
-    first = np.flatnonzero(np.diff(place[order], prepend=-1))
+    first = np.flatnonzero(np.diff(place[order].astype(np.int64), prepend=-1))
     sides = np.zeros_like(model[0])
     sides.reshape(-1, HIDDEN)[place[order[first]]] = np.add.reduceat(back[order % n], first)
     members = np.stack([hidden[part].T @ member[part] for part in parts])
