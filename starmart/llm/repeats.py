@@ -206,9 +206,20 @@ def remove_repeats(documents: DataFrame, length: int = REPEATED_BYTES) -> DataFr
     """Per document: doc_id, n_bytes, n_removed, n_spans and kept (the remaining bytes).
 
     Every byte covered by a ``length``-byte string that also starts anywhere else, in the same text or another,
-    is removed; strings are judged on the input. A null text is empty. doc_id has to be unique and not null.
+    is removed; strings are judged on the input. A null text is empty. There is a row for each row of the input:
+    ids may be null or repeated, with the same text or another one.
     """
     documents = documents.select("doc_id", "text")
+    if documents.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _remove(documents, length)
+    # Rows that their id does not tell apart are numbered first.
+    numbered = stored(documents.withColumn("row", F.monotonically_increasing_id()), "numbered_documents")
+    cut = _remove(numbered.select(F.col("row").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "row")
+    return numbered.select("row", "doc_id").join(cut, "row").drop("row")
+
+
+def _remove(documents: DataFrame, length: int) -> DataFrame:
+    """``remove_repeats`` for ids that are unique and not null."""
     ranges = repeated_ranges(documents, length).groupBy("doc_id").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
 
     def cut(batches):
