@@ -29,6 +29,7 @@ REPEATED_BYTES = 200
 ANCHOR_BYTES = 32
 #: Bytes that are sorted together, about; strings around one anchor always are.
 SORTED_BYTES = 1 << 18
+SUFFIXES_AT_ONCE = 1 << 17
 
 _BASE = 0x9E3779B97F4A7C15
 _powers = powers(1)
@@ -92,8 +93,18 @@ def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     smaller = text[decides] < following[decides]
     direct = np.flatnonzero(smaller)
     padded = np.append(text, np.zeros(depth, dtype=np.uint8))
-    strings = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, depth)[direct]).view(f"S{depth}").ravel()
-    direct = direct[np.argsort(strings, kind="stable")]
+    # Buckets of the first two bytes are sorted a few at a time, so that only some suffixes are copied at once.
+    pair = text[direct].astype(np.uint16) << np.uint16(8) | padded[direct + 1]
+    in_pairs = np.argsort(pair, kind="stable")
+    direct, pair = direct[in_pairs], pair[in_pairs]
+    ends = np.append(np.flatnonzero(np.diff(pair)) + 1, len(direct))
+    windows, start = np.lib.stride_tricks.sliding_window_view(padded, depth), 0
+    while start < len(direct):
+        fits = np.searchsorted(ends, start + SUFFIXES_AT_ONCE, "right") - 1
+        end = int(ends[max(fits, np.searchsorted(ends, start, "right"))])
+        strings = np.ascontiguousarray(windows[direct[start:end]]).view(f"S{depth}").ravel()
+        direct[start:end] = direct[start:end][np.argsort(strings, kind="stable")]
+        start = end
     bucket = np.searchsorted(text[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[0].append(np.array([n - 1]))
@@ -124,10 +135,11 @@ def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     room = np.repeat(first + sizes - 1, sizes) - np.arange(len(text))
     order = order[room[order] >= length]
     same = np.ones(max(0, len(order) - 1), dtype=bool)
-    for at in range(0, length, 8):  # the common prefix of neighbours, some bytes at a time
-        on = np.flatnonzero(same)
-        step = min(at, length - 8) + np.arange(8)
-        same[on] = (text[order[on][:, None] + step] == text[order[on + 1][:, None] + step]).all(axis=1)
+    for start in range(0, len(same), SUFFIXES_AT_ONCE):
+        for at in range(0, length, 8):  # the common prefix of neighbours, some bytes at a time
+            on = start + np.flatnonzero(same[start : start + SUFFIXES_AT_ONCE])
+            step = min(at, length - 8) + np.arange(8)
+            same[on] = (text[order[on][:, None] + step] == text[order[on + 1][:, None] + step]).all(axis=1)
     again = np.zeros(len(text), dtype=bool)
     again[order[:-1][same]] = again[order[1:][same]] = True
     return [np.flatnonzero(again[a : a + n]) for a, n in zip(first.tolist(), sizes.tolist(), strict=True)]
