@@ -1,38 +1,29 @@
 """Customer satisfaction and on-time delivery per purchase month, kept up to date from three change streams.
 
 An order's items count towards the month, delivery and reviews of the order, each of
-which can still change. So every order keeps its newest version, its number of items
-and its reviews' scores in the state store. Whenever one of them changes, the order
-first takes back what it had added to its month and then adds its new figures. The
-same goes for reviews, which can move from one order to another; a stream of its own
-keeps their newest versions and passes on the differences.
-
-Each micro-batch publishes the sum of these differences per month. A month's figures
-are the sum over all batches, however the streams are cut into batches.
+which can still change. So the state store keeps the newest version of every order
+and review and every order's number of items. Each micro-batch publishes those that
+it touched, and then the months' figures, which are summed from the newest ones. So
+they are the same however the streams are cut into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starmart.functions.money import SCORE_PARTS
 from starmart.operators.cdc import is_live
 from starmart.operators.star import ON_TIME, delivery_delay_flag
 from starmart.sinks.tables import TableStore
 from starmart.sources.staging import CHANGE_ID, SYNCED_AT
-from starmart.streaming.changes import COMPACTED, batch_version, first_live_version, run_available
+from starmart.streaming.changes import BATCH, COMPACTED, batch_version, first_live_version, run_available
 
 #: What an order adds to its month. ``parts`` is the mean score in whole parts, once per rated item.
 FIGURES = ["items", "delivered", "on_time", "parts", "rated"]
-_CHANGES = "month int, " + ", ".join(f"{f} long" for f in FIGURES)
-_ORDER = "version string, month int, delivered int, on_time int, items long, score long, scored long"
-REVIEW_CHANGES = "order_id string, score long, scored long"
-_REVIEW = "version string, order_id string, score long, scored long"
+REVIEW_CHANGES = "review_id string, version string, order_id string, score long, scored long"
+#: The columns of an order's or a review's version; those of the other kind are NULL.
+_NEWEST = {"version": "string", "order_id": "string", "month": "int", "delivered": "long", "on_time": "long", "score": "long", "scored": "long"}
 
 
 def _version(*rest: str) -> Column:
@@ -41,103 +32,88 @@ def _version(*rest: str) -> Column:
     return F.concat_ws("\x01", *parts)
 
 
-def _latest_review(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a review takes from its former order and adds to its present one."""
-    old = state.get if state.exists else None
-    seen = [row for batch in batches for row in batch[["version", "order_id", "score", "scored"]].itertuples(index=False, name=None)]
-    new = max([*seen, *([old] if old else [])], key=lambda r: r[0])
-    if old is None or new[0] > old[0]:
-        state.update(tuple(new))
-        yield pd.DataFrame([(r[1], sign * r[2], sign * r[3]) for sign, r in ((-1, old), (1, new)) if r], columns=["order_id", "score", "scored"])
-
-
-def _figures(version: str, month: int, delivered: int, on_time: int, items: int, score: int, scored: int) -> tuple:
-    rated = items if scored else 0
-    return month, items, items * delivered, items * on_time, rated * round(SCORE_PARTS * score / scored) if scored else 0, rated
-
-
-def _order_figures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order takes back from its month and adds to it."""
-    old = tuple(state.get) if state.exists else ("", 0, 0, 0, 0, 0, 0)
-    order, sums = old[:4], list(old[4:])
-    for batch in batches:
-        versions = batch.dropna(subset=["version"])
-        for row in versions[["version", "month", "delivered", "on_time"]].itertuples(index=False, name=None):
-            if row[0] > order[0]:
-                order = (row[0], *map(int, row[1:]))
-        sums = [a + int(batch[c].sum()) for a, c in zip(sums, ("items", "score", "scored"), strict=True)]
-    new = (*order, *sums)
-    state.update(new)
-    before, after = _figures(*old), _figures(*new)
-    if before != after:
-        yield pd.DataFrame([(before[0], *(-v for v in before[1:])), after], columns=["month", *FIGURES])
-
-
-def _events(df: DataFrame, **values: Column) -> DataFrame:
-    """Rows for ``_order_figures``; counts that are not given are 0 and other columns NULL."""
-    zero = {"items": 0, "score": 0, "scored": 0}
-    columns = [c.split() for c in _ORDER.split(", ")]
-    return df.select("order_id", *[values.get(c, F.lit(zero.get(c))).cast(t).alias(c) for c, t in columns])
+def _events(df: DataFrame, kind: str, key: str, items: int = 0, **values: Column) -> DataFrame:
+    """Versions of orders or reviews, or items without a version."""
+    columns = [values.get(c, F.lit(None)).cast(t).alias(c) for c, t in _NEWEST.items()]
+    newest = F.when(F.lit(bool(values)), F.struct(*columns))
+    return df.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), newest.alias("newest"), F.lit(items).cast("long").alias("items"))
 
 
 def review_changes(reviews: DataFrame) -> DataFrame:
-    """What each newer review takes from one order's scores and adds to another's, or the same one's. Its schema is ``REVIEW_CHANGES``."""
-    scores = reviews.where(is_live()).select(
+    """The live versions of reviews with the order and the score that each gives. Its schema is ``REVIEW_CHANGES``."""
+    return reviews.where(is_live()).select(
         "review_id",
         _version("order_id", "review_score").alias("version"),
         "order_id",
         F.coalesce("review_score", F.lit(0)).cast("long").alias("score"),
         F.col("review_score").isNotNull().cast("long").alias("scored"),
     )
-    return scores.groupBy("review_id").applyInPandasWithState(_latest_review, REVIEW_CHANGES, _REVIEW, "append", GroupStateTimeout.NoTimeout)
 
 
 def service_level_changes(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The changes of each month's figures that two change logs and the stream of ``review_changes`` bring about.
+    """The newest version of each order and review, and each order's items, of two change logs and the stream of ``review_changes``.
 
     Month 0 is that of unknown orders.
     """
     purchased, delivered, estimated = (F.col(f"order_{c}") for c in ("purchase_timestamp", "delivered_customer_date", "estimated_delivery_date"))
     version = _version("customer_id", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
-    on_time = delivery_delay_flag(delivered, estimated) == ON_TIME
+    on_time = F.coalesce(delivery_delay_flag(delivered, estimated) == ON_TIME, F.lit(False))
     month = F.coalesce(F.year(purchased) * 100 + F.month(purchased), F.lit(0))
+    order = {"version": version, "order_id": F.col("order_id"), "month": month, "delivered": delivered.isNotNull(), "on_time": on_time}
     every = [
-        _events(orders.where(is_live()), version=version, month=month, delivered=delivered.isNotNull(), on_time=on_time),
-        _events(items.where(is_live()), items=F.lit(1)),
-        _events(reviews, score=F.col("score"), scored=F.col("scored")),
+        _events(orders.where(is_live()), "order", "order_id", **order),
+        _events(items.where(is_live()), "order", "order_id", items=1),
+        _events(reviews, "review", "review_id", **{c: F.col(c) for c in ("version", "order_id", "score", "scored")}),
     ]
     events = every[0].union(every[1]).union(every[2])
-    return events.groupBy("order_id").applyInPandasWithState(_order_figures, _CHANGES, _ORDER, "append", GroupStateTimeout.NoTimeout)
+    return events.groupBy("kind", "id").agg(F.max("newest").alias("newest"), F.sum("items").alias("items"))
+
+
+def _current(store: TableStore, name: str) -> DataFrame:
+    """The state of each order and review after the latest batch that touched it."""
+    rows = store.read_since(name, first_live_version(store, name))
+    return rows.groupBy("kind", "id").agg(F.max(F.struct(BATCH, "newest", "items")).alias("u")).select("kind", "id", "u.*")
 
 
-def _totals(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("month").agg(*[F.sum(f).alias(f) for f in FIGURES])
+def _months(current: DataFrame) -> DataFrame:
+    order_id = F.when(F.col("kind") == "order", F.col("id")).otherwise(F.col("newest.order_id"))
+    one = lambda c: F.coalesce(F.max(f"newest.{c}"), F.lit(0)).alias(c)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c.split(".")[-1])
+    orders = current.groupBy(order_id.alias("order_id")).agg(*map(one, ("month", "delivered", "on_time")), *map(total, ("items", "newest.score", "newest.scored")))
+    rated = F.when(F.col("scored") > 0, F.col("items")).otherwise(0)
+    parts = F.coalesce(F.try_divide(F.col("score") * SCORE_PARTS, F.col("scored")), F.lit(0.0))
+    values = [F.col("items"), F.col("items") * F.col("delivered"), F.col("items") * F.col("on_time"), rated * F.rint(parts).cast("long"), rated]
+    return orders.groupBy("month").agg(*[F.sum(v).alias(f) for f, v in zip(FIGURES, values, strict=True)])
 
 
 def maintain_service_levels(changes: DataFrame, store: TableStore, name: str, checkpoint: str, compact_every: int = 20) -> None:
-    """Publish the changes of each micro-batch as a version of ``name``, one row per month; a replayed batch rewrites its own version.
+    """Publish each month's figures after every micro-batch as a version of ``name``; a replayed batch rewrites its own version.
 
-    Every ``compact_every`` batches the versions are summed into one, which readers start from.
+    The orders and reviews that a batch touched are a version of ``name`` with ``_state`` added. Every ``compact_every``
+    batches these versions are merged into one, from which the next figures start.
     """
+    state = f"{name}_state"
+
+    def write(table: str, df: DataFrame, version: str) -> None:
+        result = store.write(table, df, version=version)
+        if result.status != "success":
+            raise RuntimeError(f"{table} write failed: {result.error}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = batch_version(batch_id)
-        results = [store.write(name, _totals(batch), version=version)]
-        if (batch_id + 1) % compact_every == 0 and results[0].status == "success":
-            results.append(store.write(name, _totals(store.read_since(name, first_live_version(store, name))), version=version + COMPACTED))
-        failed = [r.error for r in results if r.status != "success"]
-        if failed:
-            raise RuntimeError(f"{name} write failed: {failed[0]}")
-
-    query = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    run_available(query.trigger(availableNow=True).start())
+        write(state, batch.withColumn(BATCH, F.lit(batch_id).cast("long")), version)
+        if (batch_id + 1) % compact_every == 0:
+            write(state, _current(store, state), version + COMPACTED)
+        write(name, _months(_current(store, state)), version)
+
+    run_available(changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish).trigger(availableNow=True).start())
     if not store.versions(name):  # nothing has arrived yet
-        publish(changes.sparkSession.createDataFrame([], _CHANGES), 0)
+        publish(changes.sparkSession.createDataFrame([], changes.schema), 0)
 
 
 def read_service_levels(store: TableStore, name: str) -> DataFrame:
     """Per purchase month: item rows, how many were delivered and on time, the on-time rate and the items' mean review score."""
-    t = _totals(store.read_since(name, first_live_version(store, name))).where("items > 0")
+    t = store.read(name).where("items > 0")
     month = F.nullif("month", F.lit(0))
     return t.select(
         F.floor(month / 100).cast("int").alias("year"),
