@@ -63,3 +63,10 @@ def test_no_changes_give_no_months(spark, scratch):
     for t in LOGS:
         spark.createDataFrame([], DECLARED[t]).write.parquet(f"{scratch}/{t}")
     assert run(spark, scratch) == []
+
+
+def test_no_python_function_runs_per_order(spark):
+    logs = [streams.change_stream(spark, f"{data_dir('sf0.001')}/", DECLARED[t], f"{t}.parquet") for t in LOGS]
+    changes = levels.service_level_changes(*logs[:2], levels.review_changes(logs[2]))
+    assert changes.isStreaming
+    assert "Pandas" not in changes._jdf.queryExecution().logical().toString()
