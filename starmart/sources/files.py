@@ -2,9 +2,9 @@
 
 Everything is read as text, exactly as written: no type inference, so zip
 prefixes such as ``01037`` and numbers such as ``40.0`` survive unchanged.
-Quoted fields may hold commas, doubled quotes and line breaks, which needs
-``multiLine`` parsing; that makes each file one task, so large exports should
-arrive as many files.
+Quoted fields may hold commas, doubled quotes and line breaks. Spark's
+``multiLine`` parsing makes each file one task, so a file of several blocks is
+cut into records first, one task per block.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from __future__ import annotations
 import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,9 @@ UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 # Parser NULL marker: a character that does not occur in text exports.
 NULL_MARKER = "\u0000"
+# Cells with a comma between each two; only a cell that is quoted as a whole has quotes.
+_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WELL_QUOTED = re.compile(f"{_CELL}(?:,{_CELL})*+")
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -31,38 +35,127 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def file_formats(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """How each file is written: path, is_utf8, ends_cr and header (its first line).
+    """How each file is written: path, is_utf8, ends_cr, header (its first line), in_blocks and one_by_line.
 
     Every line is read undecoded in parallel. ``is_utf8`` holds if all bytes of
-    the file form valid UTF-8, ``ends_cr`` if its first line ends with CR LF.
+    the file form valid UTF-8, ``ends_cr`` if its first line ends with CR LF,
+    ``in_blocks`` if several tasks read it, and ``one_by_line`` if no line is
+    blank or has a quote without its counterpart, so that each is a record.
     """
     lines = spark.read.option("lineSep", "\n").text(_paths(paths))
     # The lines of a file's first block are numbered in order within their task.
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-    lines = lines.select("value", F.col("_metadata.file_path").alias("path"), place.alias("place"))
+    lines = lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), place.alias("place"))
     first = F.min_by("value", "place")
     return lines.groupBy("path").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
         F.coalesce(F.endswith(first, F.lit("\r")), F.lit(False)).alias("ends_cr"),
         first.alias("header"),
+        (F.max("block") > 0).alias("in_blocks"),
+        F.bool_and((_quotes("value") % 2 == 0) & (F.trim("value") != "")).alias("one_by_line"),
     )
 
 
+def _quotes(column: str):
+    return F.octet_length(column) - F.octet_length(F.replace(F.col(column), F.lit('"'), F.lit("")))
+
+
+def _cells(line_sep: str) -> dict[str, str]:
+    """Options for the cells of a record."""
+    return {
+        "lineSep": line_sep,
+        "nullValue": NULL_MARKER,
+        "quote": '"',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "FAILFAST",
+    }
+
+
 def _scan(spark: SparkSession, paths: list[str], encoding: str, line_sep: str, multi_line: bool) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("lineSep", line_sep)
-        .option("nullValue", NULL_MARKER)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(paths)
-    )
+    reader = spark.read.options(**_cells(line_sep)).option("header", True).option("inferSchema", False)
+    return reader.option("multiLine", multi_line).option("encoding", encoding).csv(paths)
+
+
+def _cut_records(inside: list[bool], opens_file: list[bool], line_sep: str, whole: bool):
+    """The records in the lines of each block, of which ``inside`` says whether it begins within quotes.
+
+    With ``whole``, those that lie in one block, without the header; else the pieces of all others, and a row
+    with ``well_quoted`` false if a quote stands elsewhere than around a cell.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, begins, within, header = -1, [], True, False, False
+        for batch in batches:
+            out = []
+            for number, line in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if number != block:
+                    if held and not whole:
+                        out.append((block, begins, False, header, True, line_sep.join(held)))
+                    block, held, within, header = number, [], inside[number], opens_file[number]
+                    begins = not within
+                if not line and not within:
+                    continue
+                was, within = within, within != (line.count('"') % 2 == 1)
+                if not whole and not WELL_QUOTED.fullmatch('"' * was + line + '"' * within):
+                    yield _pieces([(block, begins, False, header, False, "")])
+                    return
+                held.append(line)
+                if not within:
+                    if whole == begins and not (whole and header):
+                        out.append((block, begins, True, header, True, line_sep.join(held)))
+                    held, begins, header = [], True, False
+            yield _pieces(out)
+        if held and not whole:
+            yield _pieces([(block, begins, False, header, True, line_sep.join(held))])
+
+    return run
+
+
+_PIECE = {"block": pa.int32(), "begins": pa.bool_(), "ends": pa.bool_(), "header": pa.bool_(), "well_quoted": pa.bool_(), "record": pa.string()}
+
+
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(_PIECE)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.values(), strict=True)], names=list(_PIECE))
+
+
+def _scan_blocks(spark: SparkSession, paths: list[str], encoding: str, line_sep: str) -> DataFrame:
+    """The same rows as a multi-line scan, with a task for each block of a file.
+
+    A block's quotes tell whether the next one begins within a quoted cell. Only records that lie across blocks,
+    at most one per block, are put together outside of the tasks. Files with quotes inside of unquoted cells or
+    with a quote that is never closed leave that open, so they are scanned whole.
+    """
+    scanned = _scan(spark, paths, encoding, line_sep, True)
+    line = F.col("value") if encoding == UTF8 else F.decode(F.col("value").cast("binary"), encoding)
+    lines = spark.read.option("lineSep", line_sep).text(paths)
+    lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+    blocks = lines.groupBy("path", "start").agg((F.sum(_quotes("value")) % 2 == 1).alias("odd")).orderBy("path", "start").collect()
+    opens_file = [i == 0 or blocks[i - 1].path != b.path for i, b in enumerate(blocks)]
+    inside, within = [], False
+    for b, opens in zip(blocks, opens_file, strict=True):
+        if opens and within:
+            return scanned
+        inside.append(within)
+        within = within != b.odd
+    if within:
+        return scanned
+    numbers = spark.createDataFrame([(b.path, b.start, i) for i, b in enumerate(blocks)], "path string, start long, block int")
+    numbered = lines.join(F.broadcast(numbers), ["path", "start"]).select("block", line.alias("line"))
+    schema = "block int, begins boolean, ends boolean, header boolean, well_quoted boolean, record string"
+    across, parts = [], []
+    for piece in sorted(numbered.mapInArrow(_cut_records(inside, opens_file, line_sep, False), schema).collect()):
+        if not piece.well_quoted:
+            return scanned
+        parts = [piece] if piece.begins else [*parts, piece]
+        if piece.ends and not parts[0].header:
+            across.append((line_sep.join(p.record for p in parts),))
+    records = numbered.mapInArrow(_cut_records(inside, opens_file, line_sep, True), schema).select("record")
+    records = records.union(spark.createDataFrame(across, "record string"))
+    names = ", ".join(f"`{c.replace('`', '``')}` string" for c in scanned.columns)
+    return records.select(F.from_csv("record", names, _cells(line_sep)).alias("cells")).select("cells.*")
 
 
 def csv_scan_raw(
@@ -82,18 +175,22 @@ def csv_scan_raw(
     what keeps CR/LF inside quoted values exactly as written, since the parser
     would otherwise normalise line endings within quotes. The NUL character
     stands in as the parser's NULL marker so that only an unquoted empty cell
-    reads as NULL while a quoted ``""`` stays empty text.
+    reads as NULL while a quoted ``""`` stays empty text. A large file is read
+    by several tasks, whether or not it has line breaks within quotes.
     """
-    alike: dict[tuple[str, str, str], list[str]] = {}
+    alike: dict[tuple[str, str, str, str], list[str]] = {}
     for f in file_formats(spark, paths).orderBy("path").collect():
         own = encoding or (UTF8 if f["is_utf8"] else LATIN1)
         separator = line_sep or ("\r\n" if f["ends_cr"] else "\n")
-        alike.setdefault((own, separator, (f["header"] or "").rstrip("\r")), []).append(f["path"])
+        way = "whole"
+        if multi_line and f["in_blocks"] and separator in ("\n", "\r\n") and (own == LATIN1 or own == UTF8 and f["is_utf8"]):
+            way = "lines" if f["one_by_line"] else "blocks"
+        alike.setdefault((own, separator, (f["header"] or "").rstrip("\r"), way), []).append(f["path"])
     if not alike:  # no line at all: leave it to the reader to say what is missing
         return _scan(spark, _paths(paths), encoding or UTF8, line_sep or "\n", multi_line)
     out = None
-    for (own, separator, _), files in alike.items():
-        part = _scan(spark, files, own, separator, multi_line)
+    for (own, separator, _, way), files in alike.items():
+        part = _scan_blocks(spark, files, own, separator) if way == "blocks" else _scan(spark, files, own, separator, multi_line and way == "whole")
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
@@ -153,9 +250,8 @@ def ingest_directory(
     """Load every CSV file of ``folder`` into its own all-text table in ``store``.
 
     Each load publishes a new version of the table, so loading the same folder
-    again replaces rather than doubles it. A file parsed with quoted line
-    breaks is a single task, so up to ``parallel`` files are loaded as
-    concurrent Spark jobs, each writing its own table. A folder with no CSV
+    again replaces rather than doubles it. Up to ``parallel`` files are loaded
+    as concurrent Spark jobs, each writing its own table. A folder with no CSV
     file is an error.
     """
     files = list_csv_files(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,27 @@ def test_provenance_tags_each_row_with_its_file(spark, scratch):
     assert sorted(per_file) == sorted(on_disk)
     assert sum(per_file.values()) == 10
     assert {r.load_batch for r in tagged.collect()} == {"b1"}
+
+
+@pytest.mark.parametrize("sep", ["\n", "\r\n"])
+@pytest.mark.parametrize("encoding", ["utf-8", "iso-8859-1"])
+def test_large_files_are_read_by_several_tasks(spark, scratch, sep, encoding):
+    draw = random.Random(2)
+    cells = ["", '""', "01037", "40.0", '"a, b"', '"say ""hi"""', f'"two{sep}lines, São"', f'"{sep}{sep}"', f'"{"long " * 60}{sep}{"é" * 200}"']
+    rows = [(str(i), draw.choice(cells), draw.choice(cells)) for i in range(300)]
+    text = lambda cell: None if not cell else cell[1:-1].replace('""', '"') if cell[0] == '"' else cell
+    plain = [r for r in rows if sep not in r[1] + r[2]]
+    loose = [*plain, ("x", '5" pipe', '"two\nlines"')]
+    for name, some in (("breaks", rows), ("plain", plain), ("loose", loose)):
+        write_bytes(f"{scratch}/{name}/x.csv", sep.join(["id,a,b", *map(",".join, some), ""]).encode(encoding))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256b")
+    try:
+        got = {name: files.csv_encoding_fallback(spark, f"{scratch}/{name}") for name in ("breaks", "plain", "loose")}
+        found = {name: sorted((tuple(r) for r in df.collect()), key=lambda r: r[0]) for name, df in got.items()}
+        assert min(got[name].rdd.getNumPartitions() for name in ("breaks", "plain")) > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, some in (("breaks", rows), ("plain", plain)):
+        assert found[name] == sorted((tuple(map(text, r)) for r in some), key=lambda r: r[0])
+    assert found["loose"] == [*found["plain"], ("x", '5" pipe', "two\nlines")]
