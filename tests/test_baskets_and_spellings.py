@@ -27,6 +27,19 @@ def test_single_products_make_no_pair(spark):
     assert products_bought_together(spark.createDataFrame([("o", "p"), ("o", "p"), ("q", "p")], "order_id string, product_id string")).collect() == []
 
 
+def test_orders_without_a_known_product_count_for_lift_only(spark):
+    rows = [("o", "p"), ("o", "q"), ("o", None), ("r", None), ("s", None), (None, "p"), (None, "q")]
+    (pair,) = products_bought_together(spark.createDataFrame(rows, "order_id string, product_id string")).collect()
+    assert tuple(pair) == ("p", "q", 1, 3.0)
+
+
+def test_products_of_an_order_are_paired_without_a_further_shuffle(spark):
+    pairs = products_bought_together(spark.createDataFrame([("o", "p"), ("o", "q"), ("r", "p")], "order_id string, product_id string"))
+    assert len(pairs.collect()) == 1
+    final = pairs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "hashpartitioning(product_a" in final and "hashpartitioning(order_id" not in final
+
+
 def test_spellings_ignore_case_accents_and_white_space(spark):
     typed = ["SÃO  XYZ"] * 5 + ["são xyz"] * 4 + ["São Xyz", "São Xyz ", "\tSao Xyz\n", "Sao Xyz"] + ["SANTOS", "santos", "santos", " ", None]
     got = {r.city: (r.occurrences, r.preferred_city) for r in preferred_spellings([spark.createDataFrame([(t,) for t in part], "x string") for part in (typed[:7], typed[7:])]).collect()}
