@@ -31,19 +31,33 @@ class Relationship:
 def _key_counts(relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship ``_rel`` and key ``_k``: how many ``_children`` and ``_parents`` have it.
 
-    Each DataFrame is read once, however many relationships use it and on whichever side: its keys are exploded
-    into one row per use. Keys compare as text.
+    Each DataFrame is read once, however many relationships use it and on whichever side. Columns that relationships
+    connect hold the same kind of key, so they are counted side by side: each column's keys are exploded and shuffled
+    once, not once per relationship. Keys compare as text.
     """
-    uses: dict[int, tuple[DataFrame, list[tuple[str, str, bool]]]] = {}
+    frames = {id(df): df for r in relationships for df in (r.child, r.parent)}
+    connected: list[set[tuple[int, str]]] = []
     for r in relationships:
-        for df, column, child in ((r.child, r.child_column, True), (r.parent, r.parent_column, False)):
-            uses.setdefault(id(df), (df, []))[1].append((r.name, column, child))
+        ends = {(id(r.child), r.child_column), (id(r.parent), r.parent_column)}
+        joined = [columns for columns in connected if columns & ends]
+        connected = [columns for columns in connected if not columns & ends] + [ends.union(*joined)]
+    places = {end: (kind, place) for kind, columns in enumerate(connected) for place, end in enumerate(sorted(columns))}
+
     parts = []
-    for df, keys in uses.values():
-        named = [F.struct(F.lit(n).alias("_rel"), F.col(c).cast("string").alias("_k"), F.lit(child).alias("_child")) for n, c, child in keys]
+    for frame, df in frames.items():
+        keys = [(kind, F.col(c).cast("string"), place) for (f, c), (kind, place) in places.items() if f == frame]
+        named = [F.struct(F.lit(kind).alias("_kind"), key.alias("_k"), F.lit(place).alias("_place")) for kind, key, place in keys]
         parts.append(df.select(F.explode(F.array(*named)).alias("_e")).select("_e.*"))
-    every = reduce(DataFrame.union, parts)
-    return every.groupBy("_rel", "_k").agg(F.count_if("_child").alias("_children"), F.count_if(~F.col("_child")).alias("_parents"))
+    counts = [F.count_if(F.col("_place") == place).alias(f"_{place}") for place in range(max(map(len, connected)))]
+    by_key = reduce(DataFrame.union, parts).groupBy("_kind", "_k").agg(*counts)
+
+    of_kind: dict[int, list[Column]] = {}
+    for r in relationships:
+        (kind, child), (_, parent) = places[id(r.child), r.child_column], places[id(r.parent), r.parent_column]
+        both = F.struct(F.lit(r.name).alias("_rel"), F.col(f"_{child}").alias("_children"), F.col(f"_{parent}").alias("_parents"))
+        of_kind.setdefault(kind, []).append(both)
+    each = F.coalesce(*[F.when(F.col("_kind") == kind, F.array(*both)) for kind, both in of_kind.items()])
+    return by_key.select("_k", F.explode(each).alias("_r")).select("_r.*", "_k")
 
 
 def _all_relationships(spark, relationships: Sequence[Relationship]) -> DataFrame:
@@ -54,8 +68,8 @@ def referential_integrity(relationships: Sequence[Relationship]) -> DataFrame:
     """Per relationship: child rows, rows with a NULL key, and orphans (a
     non-NULL key no parent row has; exact match).
 
-    All relationships run as one plan: the keys of both sides are counted together
-    per relationship and key, combined map-side.
+    All relationships run as one plan: the keys of all columns they connect are
+    counted together, combined map-side.
     """
     n, known = F.col("_children"), F.col("_k").isNotNull()
     per_rel = _key_counts(relationships).groupBy("_rel").agg(

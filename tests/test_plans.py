@@ -84,9 +84,11 @@ def test_monthly_revenue_reads_the_order_log_once(spark):
 
 def test_integrity_checks_read_each_log_once(spark):
     df = jobs.referential_integrity(spark, data_dir("sf0.001"))
-    # Orders, products and locations are deduplicated beforehand and not read again.
-    wanted = {"stg_order_items": 1, "stg_payments": 1, "stg_reviews": 1, "stg_customers": 1, "stg_sellers": 1, "stg_orders": 0, "stg_products": 0}
+    # Orders and products are deduplicated beforehand and not read again.
+    wanted = {"stg_order_items": 1, "stg_payments": 1, "stg_reviews": 1, "stg_customers": 1, "stg_sellers": 1, "stg_geolocation": 1, "stg_orders": 0, "stg_products": 0}
     assert {t: scans(df, t) for t in wanted} == wanted
+    # Every zip prefix has one location at most, so customers and sellers need not meet theirs to be counted.
+    assert "[customer_zip_code_prefix" not in "".join(line for line in plan_text(df).splitlines() if "Join" in line)
 
 
 @pytest.mark.parametrize("name", ["product_profitability", "most_reviewed_products"])

@@ -42,6 +42,41 @@ def test_relationship_counts(spark):
     assert (c.duplicate_keys, c.unused_keys, c.max_children) == (1, 1, 2)
 
 
+def test_connected_relationships_count_each_column_once(spark):
+    # Made-up keys: NULLs, repeats and orphans on both sides; a table refers to itself; number keys meet text ones.
+    people = spark.createDataFrame([("1", "2"), ("2", None), ("2", "9"), (None, "1")], "id string, boss string")
+    orders = spark.createDataFrame([(1, "x"), (1, "y"), (3, None), (None, "x")], "person int, shop string")
+    visits = spark.createDataFrame([("1",), ("4",), ("4",)], "person string")
+    shops = spark.createDataFrame([], "id string")
+    rels = [
+        Relationship("orders", orders, "person", people, "id"),
+        Relationship("visits", visits, "person", people, "id"),
+        Relationship("visitors who ordered", visits, "person", orders, "person"),
+        Relationship("boss", people, "boss", people, "id"),
+        Relationship("shops", orders, "shop", shops, "id"),
+        Relationship("unvisited", shops, "id", visits, "person"),
+    ]
+    found = quality.referential_integrity(rels)
+    assert {tuple(r) for r in found.collect()} == {
+        ("orders", 4, 1, 1),
+        ("visits", 3, 0, 2),
+        ("visitors who ordered", 3, 0, 2),
+        ("boss", 4, 1, 1),
+        ("shops", 4, 1, 3),
+        ("unvisited", 0, 0, 0),
+    }
+    assert {tuple(r) for r in quality.relationship_cardinality(rels).collect()} == {
+        ("orders", 1, 1, 2),
+        ("visits", 1, 1, 1),
+        ("visitors who ordered", 1, 1, 1),
+        ("boss", 1, 0, 1),
+        ("shops", 0, 0, 0),
+        ("unvisited", 1, 2, 0),
+    }
+    (of_visits,) = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "explode" in line and "person" in line and "shop" not in line]
+    assert of_visits.count("person#") == 1
+
+
 def test_payment_status(spark):
     # Made-up orders, item amounts and payments covering every status.
     orders = spark.createDataFrame([("o1",), ("o2",), ("o3",), ("o4",)], "order_id string")
