@@ -35,24 +35,33 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
 
 
 def file_formats(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """How each file is written: path, is_utf8, ends_cr, header (its first line), in_blocks and one_by_line.
+    """How each file is written: path, is_utf8, ends_cr, header (its first line), in_blocks, one_by_line and blocks.
 
     Every line is read undecoded in parallel. ``is_utf8`` holds if all bytes of
     the file form valid UTF-8, ``ends_cr`` if its first line ends with CR LF,
     ``in_blocks`` if several tasks read it, and ``one_by_line`` if no line is
     blank or has a quote without its counterpart, so that each is a record.
+    ``blocks`` has the start of each part that a task reads and whether the
+    lines beginning there have an odd number of quotes.
     """
     lines = spark.read.option("lineSep", "\n").text(_paths(paths))
     # The lines of a file's first block are numbered in order within their task.
     place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
     lines = lines.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), place.alias("place"))
-    first = F.min_by("value", "place")
-    return lines.groupBy("path").agg(
+    blocks = lines.groupBy("path", "block").agg(
         F.bool_and(F.is_valid_utf8("value")).alias("is_utf8"),
+        F.min_by("value", "place").alias("first"),
+        F.bool_and((_quotes("value") % 2 == 0) & (F.trim("value") != "")).alias("one_by_line"),
+        _odd_quotes("value").alias("odd"),
+    )
+    first = F.min_by("first", "block")
+    return blocks.groupBy("path").agg(
+        F.bool_and("is_utf8").alias("is_utf8"),
         F.coalesce(F.endswith(first, F.lit("\r")), F.lit(False)).alias("ends_cr"),
         first.alias("header"),
         (F.max("block") > 0).alias("in_blocks"),
-        F.bool_and((_quotes("value") % 2 == 0) & (F.trim("value") != "")).alias("one_by_line"),
+        F.bool_and("one_by_line").alias("one_by_line"),
+        F.collect_list(F.struct(F.col("block").alias("start"), "odd")).alias("blocks"),
     )
 
 
@@ -60,6 +69,10 @@ def _quotes(column: str):
     return F.octet_length(column) - F.octet_length(F.replace(F.col(column), F.lit('"'), F.lit("")))
 
 
+def _odd_quotes(column: str):
+    return F.sum(_quotes(column)) % 2 == 1
+
+
 def _cells(line_sep: str) -> dict[str, str]:
     """Options for the cells of a record."""
     return {
@@ -121,29 +134,35 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.values(), strict=True)], names=list(_PIECE))
 
 
-def _scan_blocks(spark: SparkSession, paths: list[str], encoding: str, line_sep: str) -> DataFrame:
+def _scan_blocks(
+    spark: SparkSession, paths: list[str], encoding: str, line_sep: str, known: tuple[list[str], list[tuple[str, int, bool]]] | None = None
+) -> DataFrame:
     """The same rows as a multi-line scan, with a task for each block of a file.
 
+    ``known`` has the paths of an earlier read of the same lines, and path, start and odd of each of its blocks (see
+    ``file_formats``). Blocks depend on what is read together, so these paths are read again, not ``paths``.
+
     A block's quotes tell whether the next one begins within a quoted cell. Only records that lie across blocks,
     at most one per block, are put together outside of the tasks. Files with quotes inside of unquoted cells or
     with a quote that is never closed leave that open, so they are scanned whole.
     """
     scanned = _scan(spark, paths, encoding, line_sep, True)
     line = F.col("value") if encoding == UTF8 else F.decode(F.col("value").cast("binary"), encoding)
-    lines = spark.read.option("lineSep", line_sep).text(paths)
+    lines = spark.read.option("lineSep", line_sep).text(known[0] if known else paths)
     lines = lines.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
-    blocks = lines.groupBy("path", "start").agg((F.sum(_quotes("value")) % 2 == 1).alias("odd")).orderBy("path", "start").collect()
-    opens_file = [i == 0 or blocks[i - 1].path != b.path for i, b in enumerate(blocks)]
+    blocks = sorted(known[1] if known else map(tuple, lines.groupBy("path", "start").agg(_odd_quotes("value")).collect()))
+    opens_file = [i == 0 or blocks[i - 1][0] != path for i, (path, _, _) in enumerate(blocks)]
     inside, within = [], False
-    for b, opens in zip(blocks, opens_file, strict=True):
+    for (_, _, odd), opens in zip(blocks, opens_file, strict=True):
         if opens and within:
             return scanned
         inside.append(within)
-        within = within != b.odd
+        within = within != odd
     if within:
         return scanned
-    numbers = spark.createDataFrame([(b.path, b.start, i) for i, b in enumerate(blocks)], "path string, start long, block int")
-    numbered = lines.join(F.broadcast(numbers), ["path", "start"]).select("block", line.alias("line"))
+    numbers = spark.createDataFrame([(path, start, i) for i, (path, start, _) in enumerate(blocks)], "path string, start long, block int")
+    # A left join: lines of a block without a number stop the scan instead of getting lost.
+    numbered = lines.join(F.broadcast(numbers), ["path", "start"], "left").select("block", line.alias("line"))
     schema = "block int, begins boolean, ends boolean, header boolean, well_quoted boolean, record string"
     across, parts = [], []
     for piece in sorted(numbered.mapInArrow(_cut_records(inside, opens_file, line_sep, False), schema).collect()):
@@ -179,7 +198,8 @@ def csv_scan_raw(
     by several tasks, whether or not it has line breaks within quotes.
     """
     alike: dict[tuple[str, str, str, str], list[str]] = {}
-    for f in file_formats(spark, paths).orderBy("path").collect():
+    formats = sorted(file_formats(spark, paths).collect(), key=lambda f: f["path"])
+    for f in formats:
         own = encoding or (UTF8 if f["is_utf8"] else LATIN1)
         separator = line_sep or ("\r\n" if f["ends_cr"] else "\n")
         way = "whole"
@@ -188,9 +208,11 @@ def csv_scan_raw(
         alike.setdefault((own, separator, (f["header"] or "").rstrip("\r"), way), []).append(f["path"])
     if not alike:  # no line at all: leave it to the reader to say what is missing
         return _scan(spark, _paths(paths), encoding or UTF8, line_sep or "\n", multi_line)
+    blocks = [(f["path"], b["start"], b["odd"]) for f in formats for b in f["blocks"]]
     out = None
     for (own, separator, _, way), files in alike.items():
-        part = _scan_blocks(spark, files, own, separator) if way == "blocks" else _scan(spark, files, own, separator, multi_line and way == "whole")
+        known = (_paths(paths), blocks) if len(alike) == 1 and separator == "\n" else None
+        part = _scan_blocks(spark, files, own, separator, known) if way == "blocks" else _scan(spark, files, own, separator, multi_line and way == "whole")
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 

@@ -117,3 +117,22 @@ def test_large_files_are_read_by_several_tasks(spark, scratch, sep, encoding):
     for name, some in (("breaks", rows), ("plain", plain)):
         assert found[name] == sorted((tuple(map(text, r)) for r in some), key=lambda r: r[0])
     assert found["loose"] == [*found["plain"], ("x", '5" pipe', "two\nlines")]
+
+
+def test_a_large_file_with_line_breaks_is_read_twice_before_its_rows(spark, scratch):
+    # Once for its format and quotes, once for the records that lie across blocks. The file without lines changes no block.
+    write_bytes(f"{scratch}/in/x.csv", "\n".join(["id,a", *(f'{i},"two\nlines"' for i in range(600)), ""]).encode())
+    write_bytes(f"{scratch}/in/empty.csv", b"")
+    sc, before = spark.sparkContext, spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256b")
+    sc.setJobGroup(scratch, "scan")
+    try:
+        rows = files.csv_scan_raw(spark, f"{scratch}/in")
+        sc._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = [sc.statusTracker().getJobInfo(job) for job in sc.statusTracker().getJobIdsForGroup(scratch)]
+        tasks = {k: sc.statusTracker().getStageInfo(k).numCompletedTasks for job in jobs for k in job.stageIds}
+        assert sorted((r.id, r.a) for r in rows.collect()) == sorted((str(i), "two\nlines") for i in range(600))
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(n > 20 for n in tasks.values()) == 2  # shuffles have 8 partitions here
